@@ -1,83 +1,55 @@
-"""Heavy hitters in bounded memory: a mergeable frequent-items summary.
-
-Each task keeps at most ``k`` counters for its rows (the Misra-Gries summary)
-and sends only those across the network, so the memory of every task and the
-size of the shuffle are bounded by ``k`` whatever the number of distinct
-items. Summaries from different tasks are merged by adding their counters.
-
-Guarantee: an item's estimate never exceeds its true count and is below it by
-at most ``N / (k + 1)``, where ``N`` is the number of rows. Choosing
-``k >= 1 / epsilon`` makes every estimate accurate to ``epsilon * N``.
-(Agarwal, Cormode, Huang, Phillips, Wei and Yi, "Mergeable Summaries", 2012.)
+"""Heavy hitters in bounded memory with Spark's frequent-items sketch.
+
+``approx_top_k`` keeps a frequent-items sketch (Misra-Gries family, as in
+Apache DataSketches) of at most ``max_items_tracked`` counters per task, and
+merges the sketches of all tasks. Memory per task and the data shuffled are
+bounded by the sketch size, whatever the number of distinct items, and all of
+it runs in the JVM.
+
+Error: each reported count is within ``3.5 * N / m`` of the true count, where
+``N`` is the number of rows and ``m`` the sketch's map size, a power of two no
+smaller than the largest power of two at or below ``max_items_tracked``. For
+the default 10,000 tracked items that is below ``0.00043 * N``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
 
 
-def _summarise(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            items = batch[column]
-            seen += len(items)
-            counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
-            counts = _shrink(counts, k)
-        yield pd.DataFrame(
-            {
-                "item": [str(x) for x in counts.index] + [None],
-                "count": list(counts.astype("int64").values) + [seen],
-                "is_total": [False] * len(counts) + [True],
-            }
-        )
+def sketch_error(max_items_tracked: int) -> float:
+    """Upper bound on the error of a count, as a share of all rows."""
+    return 3.5 / (2 ** int(math.floor(math.log2(max_items_tracked))))
 
-    return summarise
 
+def frequent_items(
+    df: DataFrame,
+    column: str,
+    support: float = 0.01,
+    epsilon: float = 0.001,
+    max_items_tracked: int = 10000,
+) -> DataFrame:
+    """Items whose share of the rows may reach ``support``, with estimated counts.
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def frequent_items(df: DataFrame, column: str, epsilon: float = 0.001, support: float = 0.01) -> DataFrame:
-    """Items of a string column whose share of rows may reach ``support``, with estimates.
-
-    Returns ``(item, estimate, rows)`` for every item whose estimate is at
-    least ``(support - epsilon) * rows``: all items with a true share of at
-    least ``support`` are present, none below ``support - epsilon``, and each
-    estimate is within ``epsilon * rows`` of the true count (an underestimate).
+    Returns ``(item, estimate, rows)``. Every item with a true count of at
+    least ``support * rows`` is present; no item below
+    ``(support - 2 * epsilon) * rows`` is; each estimate is within
+    ``epsilon * rows`` of the true count. NULL items are not counted.
     """
-    if not 0 < epsilon < support:
-        raise ValueError("need 0 < epsilon < support")
-    k = math.ceil(1.0 / epsilon)
-    items = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    summaries = items.mapInPandas(_summarise(column, k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").agg(F.sum("count").alias("rows")).withColumn("one", F.lit(1))
-    estimates = merged.where(~F.col("is_total")).withColumn("one", F.lit(1))
-    # The total is a single row, so broadcasting it is always safe.
-    joined = estimates.join(F.broadcast(total), "one")
-    return joined.where(F.col("count") >= F.lit(support - epsilon) * F.col("rows")).select(
+    if sketch_error(max_items_tracked) > epsilon:
+        raise ValueError(f"{max_items_tracked} tracked items cannot give an error of {epsilon}")
+    if not 0 < 2 * epsilon < support:
+        raise ValueError("need 0 < 2 * epsilon < support")
+    k = min(max_items_tracked, math.floor(1.0 / (support - 2 * epsilon)) + 1)
+    items = df.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
+    summary = items.agg(
+        F.expr(f"approx_top_k(item, {k}, {max_items_tracked})").alias("top"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    found = summary.select(F.inline("top"), "rows")
+    return found.where(F.col("count") >= F.lit(support - epsilon) * F.col("rows")).select(
         "item", F.col("count").alias("estimate"), "rows"
     )

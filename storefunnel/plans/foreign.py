@@ -42,11 +42,13 @@ def category_conversion_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_conversion_export_to(spark: SparkSession, uri: str, target: str) -> DataFrame:
     """Price-band conversion without zero fill over the events at ``uri``, written as headed CSV.
 
-    Replaces the folder at ``target`` and returns the report read back from
-    all of its part files.
+    Replaces the folder at ``target`` and returns the report. In the CSV an
+    empty field stands for NULL, so a top-level category that is the empty
+    string reads back as NULL; the returned report keeps it exact.
     """
-    write_report(analyses.price_conversion_unfilled(read_foreign(spark, uri)), target)
-    return read_report(spark, target)
+    report = analyses.price_conversion_unfilled(read_foreign(spark, uri))
+    write_report(report, target)
+    return report
 
 
 def _export_path(spark: SparkSession, data_dir: str) -> str:
@@ -59,8 +61,9 @@ def price_conversion_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the price-band report, read every part file back and summarise the rate per band."""
-    exported = price_conversion_export(spark, data_dir)
-    return reports.price_band_trend(exported)
+    target = _export_path(spark, data_dir)
+    price_conversion_export_to(spark, foreign_events_path(data_dir), target)
+    return reports.price_band_trend(read_report(spark, target))
 
 
 def conversion_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
