@@ -13,19 +13,33 @@ part of the key, so even a product with a third of all rows spreads evenly.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from storefunnel.schema import IDENTIFIER_COLUMNS
 
 
+def is_complete(df: DataFrame, subset: Sequence[str] | None = None) -> Column:
+    """True when none of ``subset`` (default: all columns) is NULL or a floating-point NaN."""
+    kinds = dict(df.dtypes)
+    checks = []
+    for name in subset or df.columns:
+        checks.append(F.col(name).isNotNull())
+        if kinds[name] in ("double", "float"):
+            checks.append(~F.isnan(name))
+    return functools.reduce(lambda a, b: a & b, checks, F.lit(True))
+
+
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a NULL, or a NaN in a floating-point column, in any of ``subset``.
 
-    With no subset every column is checked.
+    With no subset every column is checked. The checks are plain predicates,
+    so the NULL tests reach the Parquet reader as pushed filters.
     """
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    return df.where(is_complete(df, subset))
 
 
 def drop_identifiers(df: DataFrame, names: Sequence[str] = IDENTIFIER_COLUMNS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storefunnel.operators.cleaning import is_complete
 from storefunnel.schema import ANALYSIS_COLUMNS, CLEAN_COLUMNS
 
 
@@ -65,12 +66,7 @@ def duplicate_event_report(raw: DataFrame, kept: tuple[str, ...] = CLEAN_COLUMNS
     The kept columns include the event time, so hot products spread evenly.
     """
     columns = raw.columns
-    complete = F.lit(True)
-    for name in columns:
-        c = F.col(name)
-        complete = complete & c.isNotNull()
-        if dict(raw.dtypes)[name] in ("double", "float"):
-            complete = complete & ~F.isnan(c)
+    complete = is_complete(raw)
     rows = raw.repartition(*kept).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
     rows = rows.withColumn("complete", complete)
     per_kept = rows.groupBy(*kept).agg(

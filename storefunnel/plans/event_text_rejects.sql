@@ -1,7 +1,7 @@
 -- Raw text rows that fail type checks, with the first failing column.
 -- DuckDB SQL over the store tables registered as views under their names.
 WITH trimmed AS (
-    SELECT *, NULLIF(regexp_replace(event_time, '^\s+|\s+$', '', 'g'), '') AS t_event_time, NULLIF(regexp_replace(event_type, '^\s+|\s+$', '', 'g'), '') AS t_event_type, NULLIF(regexp_replace(product_id, '^\s+|\s+$', '', 'g'), '') AS t_product_id, NULLIF(regexp_replace(category_id, '^\s+|\s+$', '', 'g'), '') AS t_category_id, NULLIF(regexp_replace(category_code, '^\s+|\s+$', '', 'g'), '') AS t_category_code, NULLIF(regexp_replace(brand, '^\s+|\s+$', '', 'g'), '') AS t_brand, NULLIF(regexp_replace(price, '^\s+|\s+$', '', 'g'), '') AS t_price, NULLIF(regexp_replace(user_id, '^\s+|\s+$', '', 'g'), '') AS t_user_id, NULLIF(regexp_replace(user_session, '^\s+|\s+$', '', 'g'), '') AS t_user_session
+    SELECT *, NULLIF(trim(event_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_event_time, NULLIF(trim(event_type, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_event_type, NULLIF(trim(product_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_product_id, NULLIF(trim(category_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_category_id, NULLIF(trim(category_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_category_code, NULLIF(trim(brand, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_brand, NULLIF(trim(price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_price, NULLIF(trim(user_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_user_id, NULLIF(trim(user_session, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS t_user_session
     FROM event_text_rows
 ),
 body AS (

@@ -12,8 +12,10 @@ shared folder (``spark.checkpoint.dir``), one location per input folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from storefunnel.operators.cleaning import clean_events
 from storefunnel.operators.funnel import category_event_grid
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from storefunnel.session import output_path
-from storefunnel.sources.events import read_event_text, read_events, table_path, write_events
+from storefunnel.sources.events import read_event_text, read_events, read_events_csv, table_path, write_events
 from storefunnel.sources.text import accepted_events, rejected_events, type_event_text
 
 
@@ -50,8 +52,6 @@ def ingest_clean_events_to(spark: SparkSession, source: str, target: str, fmt: s
     (headed, times like ``2030-10-05 14:22:05 UTC``); types are never inferred.
     """
     if fmt == "csv":
-        from storefunnel.sources.events import read_events_csv
-
         raw = read_events_csv(spark, source, RAW_SCHEMA)
     else:
         raw = read_events(spark, source, RAW_SCHEMA)
@@ -182,23 +182,34 @@ PUBLISHED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def publish_funnel_reports_to(spark: SparkSession, source: str, target: str) -> DataFrame:
+def publish_funnel_reports_to(
+    spark: SparkSession, source: str, target: str, parallel_jobs: int = 4
+) -> DataFrame:
     """Clean raw events once, write the cleaned table, then write every report from it.
 
     Each report reads the written cleaned table (only the columns it needs),
     so the deduplicating shuffle happens once however many reports there are.
-    Returns a manifest: one row per report with the rows written.
+    The report jobs are small next to the cleaning and are submitted
+    ``parallel_jobs`` at a time, so their stages share the executors instead
+    of queueing one after another. Returns a manifest: one row per report with
+    the rows written.
     """
     cleaned_path = f"{target}/clean_events"
     write_events(clean_events(read_events(spark, source, RAW_SCHEMA)), cleaned_path)
     cleaned = read_events(spark, cleaned_path, CLEAN_SCHEMA)
-    manifest = None
-    for name, report in PUBLISHED_REPORTS.items():
-        path = f"{target}/reports/{name}"
-        write_events(report(cleaned), path)
-        rows = count_rows(spark, path).select(F.lit(name).alias("report_name"), "rows_written")
-        manifest = rows if manifest is None else manifest.unionByName(rows)
-    return manifest
+
+    def publish(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> str:
+        name, report = item
+        write_events(report(cleaned), f"{target}/reports/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        names = list(pool.map(publish, PUBLISHED_REPORTS.items()))
+    counts = [
+        count_rows(spark, f"{target}/reports/{name}").select(F.lit(name).alias("report_name"), "rows_written")
+        for name in names
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def publish_funnel_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ from storefunnel.sources.events import parse_time_text
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# White space trimmed from both ends of a field: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 # Order in which failing columns are reported.
 CHECKED_COLUMNS = ("event_time", "product_id", "category_id", "price", "user_id")
@@ -44,7 +45,7 @@ _TYPES = {f.name: f.dataType.simpleString() for f in RAW_SCHEMA.fields}
 def clean_field(c: Column | str) -> Column:
     """Trim surrounding white space; empty text becomes NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.nullif(F.regexp_replace(col, EDGE_SPACE_PATTERN, ""), F.lit(""))
+    return F.nullif(F.btrim(col, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def _typed(name: str, text: Column) -> Column:
