@@ -45,6 +45,15 @@ def funnel_counts(
     return df.groupBy(*keys).agg(*aggs)
 
 
+def event_share(df: DataFrame, keys: Sequence[str], label: str, name: str = "share_pct") -> DataFrame:
+    """Percentage of each group's rows (of every event type) that carry ``label``."""
+    counts = funnel_counts(df, keys, [label], ["hits"], total="rows")
+    return counts.select(
+        *keys,
+        (F.lit(100.0) * F.col("hits").cast("double") / F.col("rows").cast("double")).alias(name),
+    )
+
+
 def event_counts(df: DataFrame, keys: Sequence[str | Column], name: str = "event_count") -> DataFrame:
     """Long table: rows per group of ``keys``; groups without rows are absent."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -61,6 +70,40 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
 
 
+def fill_zero(df: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Replace missing counts with 0."""
+    return df.fillna(0, subset=list(counts))
+
+
+def column_or_zero(df: DataFrame, name: str) -> Column:
+    """The column ``name``, or a literal 0 when the table has no such column (an unseen label)."""
+    return F.col(name) if name in df.columns else F.lit(0).cast("bigint").alias(name)
+
+
+def drop_inactive(df: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Drop groups whose counts are all zero."""
+    return df.where(F.greatest(*[F.col(c) for c in counts]) > 0)
+
+
+def key_grid(keys: DataFrame, key: str, labels: Sequence[str], column: str = "event_type") -> DataFrame:
+    """Every distinct ``key`` paired with every label.
+
+    Each key row is expanded into one row per label in place, so no join of
+    keys with a table of labels is needed.
+    """
+    return keys.select(key).distinct().select(key, F.explode(F.array(*[F.lit(x) for x in labels])).alias(column))
+
+
+def densify(grid: DataFrame, counts: DataFrame, on: Sequence[str], value: str = "event_count") -> DataFrame:
+    """Counts for every cell of ``grid``: a left join on ``on``, unmatched cells 0."""
+    return fill_zero(grid.join(counts, list(on), "left"), [value])
+
+
+def attach_counts(left: DataFrame, right: DataFrame, on: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Left-join a second aggregate onto a first; cells missing on the right get 0."""
+    return fill_zero(left.join(right, list(on), "left"), counts)
+
+
 def pivot_counts(
     df: DataFrame,
     keys: Sequence[str],

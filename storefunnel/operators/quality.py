@@ -61,13 +61,13 @@ def duplicate_event_report(raw: DataFrame, kept: tuple[str, ...] = CLEAN_COLUMNS
     ``merged_rows``, complete distinct rows that cleaning folds together because
     they differ only in dropped columns.
 
-    The raw rows are shuffled once, hashed on the kept columns: both the
-    all-column grouping and the kept-column grouping are then local to a task.
-    The kept columns include the event time, so hot products spread evenly.
+    Both groupings aggregate partially inside each task before they shuffle,
+    so a row repeated a huge number of times (or one action logged for many
+    users) reaches the shuffle at most once per task.
     """
     columns = raw.columns
     complete = is_complete(raw)
-    rows = raw.repartition(*kept).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
     rows = rows.withColumn("complete", complete)
     per_kept = rows.groupBy(*kept).agg(
         F.sum("n").alias("total"),

@@ -8,7 +8,7 @@ work stays in Spark and only the final, small table reaches a plotting tool.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefunnel.functions.expressions import band_order, bounds, floor_zero, percent
@@ -65,39 +65,54 @@ def price_band_trend_bootstrap(
 
     For each band with ``n`` rates, ``resamples`` samples of size ``n`` are drawn
     with replacement, each sample's mean is taken, and the interval spans the
-    central ``confidence`` share of those means. Draws come from a hash of
-    (seed, band, resample, draw), so the result is the same on every run and
-    every partitioning. Rates are numbered within their band in value order
-    (equal rates are interchangeable), and the draws are joined to them.
+    central ``confidence`` share of those means. Draw ``j`` of resample ``b``
+    picks the rate at a position given by a hash of (seed, band, b, j) in the
+    band's rates sorted by value, so the result is the same on every run and
+    every partitioning.
+
+    A band's rates are one per category, so they form a short array; each
+    resample is one row that averages its draws from that array with
+    higher-order functions. Resample rows spread over the tasks, and only
+    their means (with the band's size and mean) go on to the percentiles, so
+    the rates are computed once.
     """
-    rated = cells.where(F.col("conversion_rate").isNotNull()).select("price_range", "conversion_rate")
-    numbered = rated.withColumn(
-        "idx",
-        F.row_number().over(Window.partitionBy("price_range").orderBy("conversion_rate")) - 1,
+    rated = cells.where(F.col("conversion_rate").isNotNull())
+    bands = rated.groupBy("price_range").agg(
+        F.array_sort(F.collect_list("conversion_rate")).alias("rates"),
+        F.avg("conversion_rate").alias("mean_rate"),
+    )
+    n = F.size("rates")
+    draws = F.transform(
+        F.sequence(F.lit(1), n),
+        lambda j: F.element_at(
+            F.col("rates"),
+            (F.pmod(F.xxhash64(F.lit(seed), F.col("price_range"), F.col("resample"), j), n) + 1).cast("int"),
+        ),
     )
-    sizes = rated.groupBy("price_range").agg(F.count(F.lit(1)).alias("n"), F.avg("conversion_rate").alias("mean_rate"))
-    draws = (
-        sizes.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-        .withColumn(
-            "idx",
-            F.pmod(F.xxhash64(F.lit(seed), "price_range", "resample", "draw"), F.col("n")),
+    means = (
+        bands.select(
+            "price_range",
+            "rates",
+            "mean_rate",
+            F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample"),
+        )
+        .repartition("price_range", "resample")
+        .select(
+            "price_range",
+            "mean_rate",
+            n.alias("n"),
+            (F.aggregate(draws, F.lit(0.0), lambda acc, x: acc + x) / n.cast("double")).alias("resample_mean"),
         )
     )
-    sampled = draws.join(numbered, ["price_range", "idx"])
-    means = sampled.groupBy("price_range", "resample").agg(F.avg("conversion_rate").alias("resample_mean"))
     tail = (1.0 - confidence) / 2.0
-    ci = means.groupBy("price_range").agg(
+    result = means.groupBy("price_range").agg(
+        F.max("n").cast("bigint").alias("categories"),
+        F.max("mean_rate").alias("mean_rate"),
         F.percentile("resample_mean", F.lit(tail)).alias("ci_lower"),
         F.percentile("resample_mean", F.lit(1.0 - tail)).alias("ci_upper"),
     )
-    result = sizes.join(ci, "price_range").select(
-        band_order("price_range").alias("band_order"),
-        "price_range",
-        F.col("n").alias("categories"),
-        "mean_rate",
-        "ci_lower",
-        "ci_upper",
+    result = result.select(
+        band_order("price_range").alias("band_order"), "price_range", "categories", "mean_rate", "ci_lower", "ci_upper"
     )
     return result.orderBy("band_order")
 

@@ -59,6 +59,11 @@ def ingest_clean_events_to(spark: SparkSession, source: str, target: str, fmt: s
     return count_rows(spark, target)
 
 
+def ingest_events(spark: SparkSession, source: str, target: str, fmt: str = "csv") -> int:
+    """Clean raw event files into the Parquet table at ``target``; returns the rows written."""
+    return ingest_clean_events_to(spark, source, target, fmt).first().rows_written
+
+
 def ingest_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "store_events")
     return ingest_clean_events_to(spark, source, output_path(spark, "clean_events", source_key(source)))

@@ -112,8 +112,8 @@ def write_events(df: DataFrame, path: str, mode: str = "overwrite", partition_by
 def write_report(df: DataFrame, path: str) -> None:
     """Replace a folder of headed CSV part files with ``df``.
 
-    NULL is written as an empty field; the empty string is quoted, so both
-    read back as they were.
+    NULL is written as an empty field. On reading, an empty field is NULL, so
+    a value that is the empty string also reads back as NULL.
     """
     (
         df.write.mode("overwrite")
@@ -135,6 +135,18 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType = REPORT_SC
     )
 
 
+def fetch_report(df: DataFrame, max_rows: int = 100_000) -> list:
+    """Return a finished, small report's rows to the caller.
+
+    Raises ``ValueError`` instead of moving more than ``max_rows`` rows to the
+    driver, so an unexpectedly large result never lands there whole.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"report has more than {max_rows} rows; write it out instead")
+    return rows
+
+
 def value_table(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """A one-column relation of literal values, such as the funnel's event labels."""
     return spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField(name, T.StringType())]))
