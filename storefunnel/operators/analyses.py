@@ -338,3 +338,41 @@ def daily_funnel_counts(events: DataFrame) -> DataFrame:
         ratio("carts", "views").alias("cart_per_view"),
         ratio("purchases", "views").alias("purchase_per_view"),
     )
+
+
+# Further cuts of the same questions ------------------------------------------
+
+
+def brand_conversion(events: DataFrame) -> DataFrame:
+    """Purchases per view for each non-NULL brand, highest first (NULL without views, last)."""
+    require_columns(events, ["brand", "event_type"])
+    counts = funnel_counts(only_events(events.where(F.col("brand").isNotNull()), (PURCHASE, VIEW)), ["brand"], (PURCHASE, VIEW))
+    result = counts.select("brand", "purchases", "views", ratio("purchases", "views").alias("conversion_rate"))
+    return sort_by_metric(result, "conversion_rate", ["brand"])
+
+
+def price_band_abandonment(events: DataFrame) -> DataFrame:
+    """Signed cart abandonment per price band and top-level category; NULL without carts."""
+    known = events.where(F.col("category_code").isNotNull())
+    counts = _band_funnel(known, (CART, PURCHASE))
+    return counts.select(*BAND_KEYS, "carts", "purchases", abandonment("carts", "purchases").alias("cart_abandonment_rate"))
+
+
+def brand_engagement_share(engagement_by_category: DataFrame) -> DataFrame:
+    """Each brand's share of its top-level category's views plus purchases, in percent.
+
+    Category totals are one row per category and are joined back to the
+    brand rows; adaptive execution broadcasts them when they are measured small.
+    """
+    known = engagement_by_category.where(F.col("brand").isNotNull() & F.col("top_level_category").isNotNull())
+    totals = known.groupBy("top_level_category").agg(F.sum("total_engagement").alias("category_engagement"))
+    joined = known.join(totals, "top_level_category")
+    return joined.select(
+        "top_level_category",
+        "brand",
+        "total_engagement",
+        F.col("category_engagement").cast("bigint").alias("category_engagement"),
+        F.try_divide(
+            F.lit(100.0) * F.col("total_engagement").cast("double"), F.col("category_engagement").cast("double")
+        ).alias("engagement_share_pct"),
+    )

@@ -164,3 +164,15 @@ def approx_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     engaged = only_events(clean_events(spark, data_dir), (VIEW, PURCHASE))
     found = frequent_items(engaged, "brand", epsilon=0.001, support=0.01)
     return found.select(found["item"].alias("brand"), found["estimate"].alias("total_engagement_est"))
+
+
+def brand_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.brand_conversion(clean_events(spark, data_dir))
+
+
+def price_band_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.price_band_abandonment(clean_events(spark, data_dir))
+
+
+def brand_engagement_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.brand_engagement_share(brand_category_engagement(spark, data_dir))
