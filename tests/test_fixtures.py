@@ -64,7 +64,7 @@ def test_inferred_csv_reads_the_same_rows(spark, raw_csv):
 
 
 def test_cleaning_is_idempotent_and_partitioning_free(spark):
-    from conftest import data_dir
+    from support import data_dir
     from storefunnel.sources.events import read_events, table_path
 
     raw = read_events(spark, table_path(data_dir("odd"), "store_events"))

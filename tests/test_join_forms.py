@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, spark_rows
+from support import assert_same_rows, data_dir, spark_rows
 from storefunnel.functions.expressions import price_range, top_level_category
 from storefunnel.operators import analyses
 from storefunnel.operators.funnel import (

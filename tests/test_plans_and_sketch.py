@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from storefunnel.operators import analyses, reports
 from storefunnel.operators.sketch import frequent_items, sketch_error
 from storefunnel.plans import funnel_reports
@@ -47,12 +47,17 @@ def test_analyses_stay_in_the_jvm_and_scan_once(spark, name):
 
 
 def test_filters_reach_the_scan(spark):
-    df = funnel_reports.price_conversion_viewed(spark, data_dir("sf0.001"))
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(category_code), In(event_type, [cart,view])" in plan or (
-        "In(event_type, [cart,view])" in plan
-    )
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        df = funnel_reports.price_conversion_viewed(spark, data_dir("sf0.001"))
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    pushed = plan[plan.index("PushedFilters: [") :].split("]", 1)[0]
+    for name in ("event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session"):
+        assert f"IsNotNull({name})" in pushed
+    assert "In(event_type, [cart,view])" in pushed
 
 
 def test_top_k_avoids_a_full_sort(spark):

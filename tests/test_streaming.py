@@ -12,7 +12,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, spark_rows
+from support import assert_same_rows, data_dir, spark_rows
 from storefunnel.operators import analyses
 from storefunnel.operators.cleaning import clean_events
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA, TEXT_SCHEMA

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from storefunnel.operators.analyses import category_conversion, price_conversion_unfilled
 from storefunnel.operators.quality import event_schema_check
 from storefunnel.plans.ingest import ingest_clean_events_to, ingest_event_text_to, text_to_clean_events_to
