@@ -54,7 +54,8 @@ def test_filters_reach_the_scan(spark):
         plan = df._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", previous)
-    pushed = plan[plan.index("PushedFilters: [") :].split("]", 1)[0]
+    start = plan.index("PushedFilters: [")
+    pushed = plan[start : plan.index(", ReadSchema", start)]
     for name in ("event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session"):
         assert f"IsNotNull({name})" in pushed
     assert "In(event_type, [cart,view])" in pushed
