@@ -22,43 +22,50 @@ def single_table_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-def _locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    base = output_path(spark, "streams", job, source_key(source))
+def _locations(spark: SparkSession, job: str, source: str, location: str | None) -> tuple[str, str]:
+    base = location or output_path(spark, "streams", job, source_key(source))
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Cleaned events appended by a stream over the raw events.
+
+    ``location`` holds the table and the saved progress; by default one
+    location per input under the shared folder, so a rerun resumes.
+    """
     source = single_table_glob(data_dir, "store_events")
-    table, checkpoint = _locations(spark, "clean_events", source)
+    table, checkpoint = _locations(spark, "clean_events", source, location)
     jobs.run(jobs.start_clean_ingest(spark, source, table, checkpoint))
     return spark.read.schema(CLEAN_SCHEMA).parquet(table)
 
 
-def _current(spark: SparkSession, data_dir: str, job: str, counts, finish) -> DataFrame:
+def _current(spark: SparkSession, data_dir: str, job: str, counts, finish, location: str | None) -> DataFrame:
     source = single_table_glob(data_dir, "store_events")
-    table, checkpoint = _locations(spark, job, source)
+    table, checkpoint = _locations(spark, job, source, location)
     jobs.run(jobs.start_current_aggregate(spark, source, table, checkpoint, counts, finish))
     return spark.read.parquet(table)
 
 
-def stream_category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _current(spark, data_dir, "category_conversion", jobs.category_counts, jobs.category_rates)
+def stream_category_conversion(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    return _current(spark, data_dir, "category_conversion", jobs.category_counts, jobs.category_rates, location)
 
 
-def stream_price_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _current(spark, data_dir, "price_conversion", jobs.price_band_counts, jobs.price_band_rates)
+def stream_price_conversion(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    return _current(spark, data_dir, "price_conversion", jobs.price_band_counts, jobs.price_band_rates, location)
 
 
-def stream_brand_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _current(spark, data_dir, "brand_engagement", jobs.brand_counts, jobs.brand_totals)
+def stream_brand_engagement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    return _current(spark, data_dir, "brand_engagement", jobs.brand_counts, jobs.brand_totals, location)
 
 
-def stream_event_text_ingest_from(spark: SparkSession, landing: str, fmt: str = "csv") -> DataFrame:
+def stream_event_text_ingest_from(
+    spark: SparkSession, landing: str, fmt: str = "csv", location: str | None = None
+) -> DataFrame:
     """Type the raw text files arriving in ``landing``; returns the typed rows so far.
 
-    The quarantine is beside the typed table, at ``.../rejected``.
+    The quarantine is beside the typed table, at ``<location>/rejected``.
     """
-    base = output_path(spark, "streams", "event_text", source_key(landing))
+    base = location or output_path(spark, "streams", "event_text", source_key(landing))
     outputs = jobs.TextStreamOutputs(f"{base}/accepted", f"{base}/rejected")
     jobs.run(jobs.start_text_ingest(spark, landing, outputs, f"{base}/checkpoint", fmt))
     return jobs.read_batched_table(spark, outputs.accepted, RAW_SCHEMA)

@@ -20,6 +20,7 @@ own earlier output instead of adding to it.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,9 +39,31 @@ from storefunnel.sources.text import accepted_events, rejected_events, type_even
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, so large deduplication state spills to disk."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+@contextlib.contextmanager
+def stateful_settings(spark: SparkSession, state_partitions: int | None):
+    """Settings for starting a stateful query, restored once it has started.
+
+    State lives in RocksDB, so large deduplication state spills to disk. The
+    number of state partitions is fixed when a query's checkpoint is created;
+    by default it is one per core of the cluster, so every core works on the
+    state and no partition is idle. A started query keeps its own copy of the
+    settings, so the session is left as it was.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+    }
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def event_stream(
@@ -85,13 +108,13 @@ def start_clean_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append cleaned events from arriving raw files to the Parquet table at ``table``.
 
     Incomplete rows are dropped and a row equal in the kept columns to any
     earlier row adds nothing, however late it comes.
     """
-    use_rocksdb_state(spark)
     cleaned = clean_events(event_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     writer = (
         cleaned.writeStream.format("parquet")
@@ -99,7 +122,8 @@ def start_clean_ingest(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _trigger(writer, available_now).start()
+    with stateful_settings(spark, state_partitions):
+        return _trigger(writer, available_now).start()
 
 
 # Current aggregates --------------------------------------------------------
@@ -121,6 +145,7 @@ def start_current_aggregate(
     finish: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``finish(counts(cleaned events))`` current in the table at ``table``.
 
@@ -128,7 +153,6 @@ def start_current_aggregate(
     complete result (one row per group, small) replaces the table, with
     ``finish`` adding the rates.
     """
-    use_rocksdb_state(spark)
     cleaned = clean_events(event_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     writer = (
         counts(cleaned)
@@ -136,7 +160,8 @@ def start_current_aggregate(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_replace_result(table, finish))
     )
-    return _trigger(writer, available_now).start()
+    with stateful_settings(spark, state_partitions):
+        return _trigger(writer, available_now).start()
 
 
 def category_counts(cleaned: DataFrame) -> DataFrame:
