@@ -43,7 +43,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def stateful_settings(spark: SparkSession, state_partitions: int | None):
     """Settings for starting a stateful query, restored once it has started.
 
-    State lives in RocksDB, so large deduplication state spills to disk. The
+    State lives in RocksDB, so large deduplication state spills to disk, and
+    each batch checkpoints only its changes rather than whole snapshots. The
     number of state partitions is fixed when a query's checkpoint is created;
     by default it is one per core of the cluster, so every core works on the
     state and no partition is idle. A started query keeps its own copy of the
@@ -51,6 +52,7 @@ def stateful_settings(spark: SparkSession, state_partitions: int | None):
     """
     wanted = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
     }
     previous = {key: spark.conf.get(key, None) for key in wanted}
