@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ from storefunnel.operators.cleaning import is_complete
 from storefunnel.schema import ANALYSIS_COLUMNS, CLEAN_COLUMNS
 
 
-def _nan_count(df: DataFrame, name: str) -> F.Column:
+def _nan_count(df: DataFrame, name: str) -> Column:
     if dict(df.dtypes)[name] in ("double", "float"):
         return F.count_if(F.isnan(name))
     return F.lit(0).cast("bigint")

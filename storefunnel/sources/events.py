@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,7 +71,7 @@ def read_event_text(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return spark.read.schema(TEXT_SCHEMA).format(fmt).load(path)
 
 
-def parse_time_text(text: F.Column | str) -> F.Column:
+def parse_time_text(text: Column | str) -> Column:
     """Read ``YYYY-MM-DD HH:MM:SS UTC`` as a UTC timestamp; anything else gives NULL."""
     c = F.col(text) if isinstance(text, str) else text
     return F.when(c.rlike(TIME_TEXT_PATTERN), F.try_to_timestamp(c, F.lit(TIME_TEXT_FORMAT)))
