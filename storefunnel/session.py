@@ -19,10 +19,11 @@ log = logging.getLogger(__name__)
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the analyses rely on: UTC wall clock, adaptive execution (it
-# coalesces small shuffle partitions and splits skewed ones at run time) and no
-# web UI.
+# coalesces small shuffle partitions and splits skewed ones at run time), row
+# counts of Parquet tables answered from file footers, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
