@@ -173,7 +173,12 @@ def price_conversion_unfilled(events: DataFrame) -> DataFrame:
     return counts.select(*BAND_KEYS, F.nullif(views, F.lit(0)).alias("views"), rate.alias("conversion_rate"))
 
 
-def _viewed_cells(events: DataFrame, cart_label: str) -> DataFrame:
+def viewed_cells(events: DataFrame, cart_label: str = CART) -> DataFrame:
+    """View-to-cart conversion of the price-band cells with views, in no particular order.
+
+    Reports that aggregate the cells further start from this rather than from
+    the ordered :func:`price_conversion_viewed`, so no sort is paid for.
+    """
     require_columns(events, ["category_code", "event_type", "price"])
     known = events.where(F.col("category_code").isNotNull())
     counts = _band_funnel(known, (VIEW, cart_label), ("views", "carts"))
@@ -184,12 +189,12 @@ def _viewed_cells(events: DataFrame, cart_label: str) -> DataFrame:
 
 def price_conversion_viewed(events: DataFrame) -> DataFrame:
     """View-to-cart conversion for viewed cells only, in price order then category."""
-    return sort_by_labels(_viewed_cells(events, CART), "price_range", then=["top_level_category"])
+    return sort_by_labels(viewed_cells(events, CART), "price_range", then=["top_level_category"])
 
 
 def price_conversion_custom_event(events: DataFrame, cart_label: str = "add_to_cart") -> DataFrame:
     """As :func:`price_conversion_viewed`, with another label as the cart step; unordered."""
-    return _viewed_cells(events, cart_label)
+    return viewed_cells(events, cart_label)
 
 
 def price_band_purchase_conversion(events: DataFrame) -> DataFrame:

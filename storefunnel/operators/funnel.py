@@ -109,16 +109,26 @@ def pivot_counts(
     keys: Sequence[str],
     labels: Sequence[str] | None = None,
     column: str = "event_type",
+    max_labels: int = 10_000,
 ) -> DataFrame:
-    """Wide table: one count column per label, zero-filled.
+    """Wide table: one count column per label, zero-filled, in one aggregate.
 
-    Without ``labels`` the values are discovered from the data first, which
-    costs one extra distinct job over the pivot column.
+    Without ``labels`` the distinct values of ``column`` are found first (a
+    small job; more than ``max_labels`` of them raise ``ValueError``) and
+    sorted, with a NULL value counted under ``null`` as a pivot would.
     """
-    grouped = df.groupBy(*keys)
-    wide = (grouped.pivot(column, list(labels)) if labels else grouped.pivot(column)).count()
-    counts = [c for c in wide.columns if c not in keys]
-    return wide.fillna(0, subset=counts) if counts else wide
+    if labels is None:
+        found = [r[0] for r in df.select(column).distinct().limit(max_labels + 1).collect()]
+        if len(found) > max_labels:
+            raise ValueError(f"{column} has more than {max_labels} distinct values")
+        labels = sorted(found, key=lambda v: (v is not None, v))
+    counts = [
+        F.count_if(F.col(column).eqNullSafe(F.lit(label))).alias("null" if label is None else str(label))
+        for label in labels
+    ]
+    if not counts:
+        return df.select(*keys).distinct()
+    return df.groupBy(*keys).agg(*counts)
 
 
 def category_event_grid(events: DataFrame, labels: Sequence[str] = FUNNEL_LABELS) -> DataFrame:

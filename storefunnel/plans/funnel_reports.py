@@ -79,15 +79,15 @@ def price_conversion_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_band_trend(price_conversion_viewed(spark, data_dir))
+    return reports.price_band_trend(analyses.viewed_cells(clean_events(spark, data_dir)))
 
 
 def price_band_trend_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_band_trend_bootstrap(price_conversion_viewed(spark, data_dir))
+    return reports.price_band_trend_bootstrap(analyses.viewed_cells(clean_events(spark, data_dir)))
 
 
 def price_conversion_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_conversion_maxima(price_conversion_viewed(spark, data_dir))
+    return reports.price_conversion_maxima(analyses.viewed_cells(clean_events(spark, data_dir)))
 
 
 def price_band_purchase_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
