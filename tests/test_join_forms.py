@@ -26,7 +26,9 @@ from storefunnel.sources.events import fetch_report, value_table
 
 @pytest.fixture(scope="module")
 def events(spark):
-    return funnel_reports.clean_events(spark, data_dir("odd")).cache()
+    cleaned = funnel_reports.clean_events(spark, data_dir("odd")).cache()
+    yield cleaned
+    cleaned.unpersist()
 
 
 def test_grid_by_join_equals_grid_by_unpivot(spark, events):

@@ -12,7 +12,9 @@ from storefunnel.plans import funnel_reports
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def events(spark, request):
-    return funnel_reports.clean_events(spark, data_dir(request.param)).cache()
+    cleaned = funnel_reports.clean_events(spark, data_dir(request.param)).cache()
+    yield cleaned
+    cleaned.unpersist()
 
 
 def test_viewed_cells_are_the_filled_cells_with_views(events):
