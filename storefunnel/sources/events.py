@@ -20,6 +20,15 @@ from storefunnel.schema import CLEAN_COLUMNS, RAW_SCHEMA, TEXT_SCHEMA
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss z"
 
+# Read option for raw CSV text: a NUL character never occurs in an export, so an
+# unquoted empty field reads as NULL while a quoted empty field stays empty text.
+RAW_TEXT_CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+}
+
 # Schema of the exported price-band conversion report.
 REPORT_SCHEMA = T.StructType(
     [
@@ -58,16 +67,11 @@ def read_events_csv(
 def read_event_text(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw events as untyped text: the nine columns, all strings.
 
-    For CSV, white space and empty fields arrive exactly as written.
+    For CSV, white space arrives as written, and a quoted empty field stays
+    apart from a missing one.
     """
     if fmt == "csv":
-        return (
-            spark.read.schema(TEXT_SCHEMA)
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        return spark.read.schema(TEXT_SCHEMA).options(**RAW_TEXT_CSV_OPTIONS).csv(path)
     return spark.read.schema(TEXT_SCHEMA).format(fmt).load(path)
 
 

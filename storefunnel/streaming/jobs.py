@@ -34,6 +34,7 @@ from storefunnel.operators.analyses import BAND_KEYS, with_band_keys
 from storefunnel.operators.cleaning import clean_events
 from storefunnel.operators.funnel import funnel_counts, only_events
 from storefunnel.schema import CART, PURCHASE, RAW_SCHEMA, TEXT_SCHEMA, VIEW
+from storefunnel.sources.events import RAW_TEXT_CSV_OPTIONS
 from storefunnel.sources.text import accepted_events, rejected_events, type_event_text
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,11 +79,7 @@ def event_stream(
     """A stream of event files at ``source`` (a folder or glob), read with a declared schema."""
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = (
-            reader.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-        )
+        reader = reader.options(**RAW_TEXT_CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source)

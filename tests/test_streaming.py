@@ -79,7 +79,6 @@ def test_text_stream_keeps_repeats_and_quarantines(spark, scratch):
     (
         text.coalesce(1)
         .write.option("header", True)
-        .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", 700)

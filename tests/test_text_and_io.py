@@ -146,3 +146,15 @@ def test_write_events_partitioned(spark, scratch):
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     write_events(df, os.path.join(scratch, "t"), partition_by=["k"])
     assert {"k=a", "k=b"} <= set(os.listdir(os.path.join(scratch, "t")))
+
+
+def test_raw_text_csv_keeps_empty_text_apart_from_missing(spark, scratch):
+    from storefunnel.sources.events import read_event_text
+
+    # Made-up raw rows: a quoted empty brand, a missing session, spaces kept.
+    path = os.path.join(scratch, "raw.csv")
+    with open(path, "w") as f:
+        f.write(",".join(RAW_COLUMNS) + "\n")
+        f.write('"2030-10-05 14:22:05 UTC"," view ","1","2","a.b","","12.5","7",\n')
+    row = read_event_text(spark, path, "csv").first()
+    assert row.brand == "" and row.user_session is None and row.event_type == " view "
