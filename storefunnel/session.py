@@ -19,11 +19,10 @@ log = logging.getLogger(__name__)
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the analyses rely on: UTC wall clock, adaptive execution (it
-# coalesces small shuffle partitions and splits skewed ones at run time), row
-# counts of Parquet tables answered from file footers, and no web UI.
+# coalesces small shuffle partitions and splits skewed ones at run time) and no
+# web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -48,11 +47,14 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none, a new private folder is made and set for the
-    rest of the session; on a cluster the setting should always be present.
+    A session in local mode without one gets a new private folder for the rest
+    of the session. On a cluster a folder on one machine cannot be shared, so
+    the setting is required there.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         value = tempfile.mkdtemp(prefix="storefunnel-")
         log.warning("%s is unset; using the private folder %s", CHECKPOINT_KEY, value)
     if not spark.sparkContext.getCheckpointDir():
