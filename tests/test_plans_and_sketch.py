@@ -79,6 +79,19 @@ def test_cleaning_shuffles_once_then_counts(spark):
     assert physical.count("Exchange") <= 3
 
 
+def test_counts_and_dedup_combine_inside_each_task(spark):
+    """A key holding a third of the rows reaches the shuffle as one partial row per task."""
+    df = funnel_reports.category_conversion(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        below = lines[i + 1]
+        assert "HashAggregate" in below, below
+    assert "partial_count" in plan
+
+
 # Sketch ----------------------------------------------------------------------
 
 
