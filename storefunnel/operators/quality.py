@@ -7,9 +7,10 @@ keeps, and whether a table has the columns the analyses read.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,39 +18,29 @@ from storefunnel.operators.cleaning import is_complete
 from storefunnel.schema import ANALYSIS_COLUMNS, CLEAN_COLUMNS
 
 
-def _nan_count(df: DataFrame, name: str) -> Column:
-    if dict(df.dtypes)[name] in ("double", "float"):
-        return F.count_if(F.isnan(name))
-    return F.lit(0).cast("bigint")
+def _column_profile(raw: DataFrame, name: str) -> DataFrame:
+    kinds = dict(raw.dtypes)
+    groups = raw.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    is_nan = F.isnan("value") if kinds[name] in ("double", "float") else F.lit(False)
+    return groups.agg(
+        F.lit(name).alias("column_name"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce(F.sum(F.when(is_nan, F.col("n"))), F.lit(0)).cast("bigint").alias("nan_count"),
+        F.count("value").alias("distinct_count"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
+    )
 
 
 def raw_event_quality_report(raw: DataFrame) -> DataFrame:
     """One row per column: NULLs, NaNs, distinct non-NULL values and the table's row count.
 
-    NaN counts as one distinct value and text compares exactly. All columns
-    are profiled in one aggregate over one scan.
+    NaN counts as one distinct value and text compares exactly. Each column
+    is grouped on its own values: the scan reads only that column, rows are
+    counted per value inside each task before the shuffle, and the NULL, NaN
+    and distinct counts all come from those per-value counts. Together the
+    columns read the table once, and no row is copied per column.
     """
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
-    for i, name in enumerate(raw.columns):
-        aggs += [
-            F.count_if(F.col(name).isNull()).alias(f"null_{i}"),
-            _nan_count(raw, name).alias(f"nan_{i}"),
-            F.count_distinct(F.col(name)).alias(f"distinct_{i}"),
-        ]
-    profile = raw.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"null_{i}").alias("null_count"),
-                F.col(f"nan_{i}").alias("nan_count"),
-                F.col(f"distinct_{i}").alias("distinct_count"),
-                F.col("total_rows").alias("total_rows"),
-            )
-            for i, name in enumerate(raw.columns)
-        ]
-    )
-    return profile.select(F.inline(rows))
+    return functools.reduce(DataFrame.unionByName, [_column_profile(raw, name) for name in raw.columns])
 
 
 def duplicate_event_report(raw: DataFrame, kept: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
