@@ -106,6 +106,17 @@ def abandonment_or_zero(carts: Column | str, purchases: Column | str) -> Column:
     return ratio_or_zero(c - p, c)
 
 
+def abandonment_pct(carts: Column | str, purchases: Column | str) -> Column:
+    """``100 * (carts - purchases) / carts``; NULL without carts, not clamped."""
+    c, p = _col(carts), _col(purchases)
+    return F.try_divide(F.lit(100.0) * (c - p).cast("double"), c.cast("double"))
+
+
+def share_pct(part: Column | str, whole: Column | str) -> Column:
+    """``100 * part / whole`` as a double; NULL when the whole is 0."""
+    return F.try_divide(F.lit(100.0) * _col(part).cast("double"), _col(whole).cast("double"))
+
+
 def floor_zero(x: Column | str) -> Column:
     """Clamp negative values to 0; a NULL also becomes 0."""
     return F.greatest(_col(x), F.lit(0.0))

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from storefunnel.functions.expressions import (
     abandonment,
     abandonment_or_zero,
+    abandonment_pct,
     engagement,
     price_range,
     proportion_error,
     ratio,
     ratio_or_zero,
+    share_pct,
     top_level_category,
     utc_date,
 )
@@ -73,9 +75,7 @@ def category_purchase_share(events: DataFrame) -> DataFrame:
     )
     result = counts.select(
         "category_code",
-        (F.lit(100.0) * F.col("purchases").cast("double") / F.col("events").cast("double")).alias(
-            "purchase_share_pct"
-        ),
+        share_pct("purchases", "events").alias("purchase_share_pct"),
     )
     return sort_by_metric(result, "purchase_share_pct", ["category_code"])
 
@@ -91,12 +91,8 @@ def category_funnel_summary(events: DataFrame) -> DataFrame:
         "carts",
         "purchases",
         ratio("purchases", "views").alias("purchase_per_view"),
-        (F.lit(100.0) * F.col("purchases").cast("double") / F.col("events").cast("double")).alias(
-            "purchase_share_pct"
-        ),
-        F.try_divide(F.lit(100.0) * (F.col("carts") - F.col("purchases")).cast("double"), F.col("carts").cast("double")).alias(
-            "cart_abandonment_pct"
-        ),
+        share_pct("purchases", "events").alias("purchase_share_pct"),
+        abandonment_pct("carts", "purchases").alias("cart_abandonment_pct"),
     )
 
 
@@ -239,9 +235,7 @@ def top_abandoned_categories(events: DataFrame, k: int = 20) -> DataFrame:
         "views",
         "carts",
         "purchases",
-        F.try_divide(F.lit(100.0) * (F.col("carts") - F.col("purchases")).cast("double"), F.col("carts").cast("double")).alias(
-            "cart_abandonment_pct"
-        ),
+        abandonment_pct("carts", "purchases").alias("cart_abandonment_pct"),
     )
     return top_k(result, "cart_abandonment_pct", ["category_code"], k)
 
@@ -377,7 +371,5 @@ def brand_engagement_share(engagement_by_category: DataFrame) -> DataFrame:
         "brand",
         "total_engagement",
         F.col("category_engagement").cast("bigint").alias("category_engagement"),
-        F.try_divide(
-            F.lit(100.0) * F.col("total_engagement").cast("double"), F.col("category_engagement").cast("double")
-        ).alias("engagement_share_pct"),
+        share_pct("total_engagement", "category_engagement").alias("engagement_share_pct"),
     )

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefunnel.functions.expressions import label_count, top_level_category
+from storefunnel.functions.expressions import label_count, share_pct, top_level_category
 from storefunnel.schema import FUNNEL_LABELS, require_columns
 
 # Count column names for the funnel labels.
@@ -48,10 +48,7 @@ def funnel_counts(
 def event_share(df: DataFrame, keys: Sequence[str], label: str, name: str = "share_pct") -> DataFrame:
     """Percentage of each group's rows (of every event type) that carry ``label``."""
     counts = funnel_counts(df, keys, [label], ["hits"], total="rows")
-    return counts.select(
-        *keys,
-        (F.lit(100.0) * F.col("hits").cast("double") / F.col("rows").cast("double")).alias(name),
-    )
+    return counts.select(*keys, share_pct("hits", "rows").alias(name))
 
 
 def event_counts(df: DataFrame, keys: Sequence[str | Column], name: str = "event_count") -> DataFrame:

@@ -51,6 +51,14 @@ def test_guarded_divisions(spark):
     assert [r[0] for r in df.select(ratio_or_zero("a", "b")).collect()] == [0.0, 0.5, None, 0.0]
 
 
+def test_percent_expressions(spark):
+    from storefunnel.functions.expressions import abandonment_pct, share_pct
+
+    df = spark.createDataFrame([(3, 1), (0, 0), (1, 3)], "c long, p long")
+    assert [r[0] for r in df.select(abandonment_pct("c", "p")).collect()][:2] == [200.0 / 3, None]
+    assert [r[0] for r in df.select(share_pct("p", "c")).collect()] == [100.0 / 3, None, 300.0]
+
+
 def test_proportion_error(spark):
     df = spark.createDataFrame([(0.5, 4), (2.0, 1), (0.0, 0), (0.25, 4)], "p double, n long")
     got = [None if r[0] is None else round(r[0], 6) for r in df.select(proportion_error("p", "n")).collect()]
