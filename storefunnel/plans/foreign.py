@@ -51,17 +51,21 @@ def price_conversion_export_to(spark: SparkSession, uri: str, target: str) -> Da
     return report
 
 
-def _export_path(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, "price_conversion_export", source_key(foreign_events_path(data_dir)))
+def _export_path(spark: SparkSession, data_dir: str, job: str) -> str:
+    # One location per job: the trend reads its own export back, so rerunning
+    # the export job never replaces files the trend's DataFrame still lists.
+    return output_path(spark, job, source_key(foreign_events_path(data_dir)))
 
 
 def price_conversion_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_conversion_export_to(spark, foreign_events_path(data_dir), _export_path(spark, data_dir))
+    return price_conversion_export_to(
+        spark, foreign_events_path(data_dir), _export_path(spark, data_dir, "price_conversion_export")
+    )
 
 
 def export_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the price-band report, read every part file back and summarise the rate per band."""
-    target = _export_path(spark, data_dir)
+    target = _export_path(spark, data_dir, "export_band_trend")
     price_conversion_export_to(spark, foreign_events_path(data_dir), target)
     return reports.price_band_trend(read_report(spark, target))
 

@@ -114,20 +114,22 @@ def ingest_event_text_to(
     return TextIngest(accepted, rejected)
 
 
-def _text_ingest(spark: SparkSession, data_dir: str) -> TextIngest:
+def _text_ingest(spark: SparkSession, data_dir: str, job: str) -> TextIngest:
+    # Each job writes its own location, so one job's rerun never replaces files
+    # that a DataFrame returned by the other still lists.
     source = table_path(data_dir, "event_text_rows")
-    base = output_path(spark, "event_text", source_key(source))
+    base = output_path(spark, job, source_key(source))
     return ingest_event_text_to(spark, source, f"{base}/accepted", f"{base}/rejected")
 
 
 def ingest_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted text rows, typed as raw events."""
-    return read_events(spark, _text_ingest(spark, data_dir).accepted, RAW_SCHEMA)
+    return read_events(spark, _text_ingest(spark, data_dir, "event_text").accepted, RAW_SCHEMA)
 
 
 def event_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the text ingest: original fields and the first failing column."""
-    return spark.read.parquet(_text_ingest(spark, data_dir).rejected)
+    return spark.read.parquet(_text_ingest(spark, data_dir, "event_text_rejects").rejected)
 
 
 @dataclass(frozen=True)
