@@ -42,13 +42,11 @@ def category_conversion_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_conversion_export_to(spark: SparkSession, uri: str, target: str) -> DataFrame:
     """Price-band conversion without zero fill over the events at ``uri``, written as headed CSV.
 
-    Replaces the folder at ``target`` and returns the report. In the CSV an
-    empty field stands for NULL, so a top-level category that is the empty
-    string reads back as NULL; the returned report keeps it exact.
+    Replaces the folder at ``target`` and returns the report read back from
+    all of its part files, exactly as exported.
     """
-    report = analyses.price_conversion_unfilled(read_foreign(spark, uri))
-    write_report(report, target)
-    return report
+    write_report(analyses.price_conversion_unfilled(read_foreign(spark, uri)), target)
+    return read_report(spark, target)
 
 
 def _export_path(spark: SparkSession, data_dir: str, job: str) -> str:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ from storefunnel.sources.events import read_event_text, read_events, read_events
 from storefunnel.sources.text import accepted_events, rejected_events, type_event_text
 
 
+log = logging.getLogger(__name__)
+
+
 def source_key(path: str) -> str:
     """A short stable name for an input location, so outputs of different inputs never mix."""
     return hashlib.sha1(path.encode()).hexdigest()[:12]
@@ -166,10 +170,18 @@ def text_to_clean_events_to(
 
 
 def text_to_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table written from the raw text rows."""
+    """The cleaned table written from the raw text rows; the row counts go to the log."""
     source = table_path(data_dir, "event_text_rows")
     base = output_path(spark, "text_to_clean", source_key(source))
     done = text_to_clean_events_to(spark, source, f"{base}/cleaned", f"{base}/rejected")
+    counts = done.counts.first()
+    log.info(
+        "text ingest of %s: %d accepted, %d rejected, %d cleaned rows written",
+        source,
+        counts.accepted_rows,
+        counts.rejected_rows,
+        counts.rows_written,
+    )
     return read_events(spark, done.cleaned, CLEAN_SCHEMA)
 
 

@@ -116,8 +116,8 @@ def write_events(df: DataFrame, path: str, mode: str = "overwrite", partition_by
 def write_report(df: DataFrame, path: str) -> None:
     """Replace a folder of headed CSV part files with ``df``.
 
-    NULL is written as an empty field. On reading, an empty field is NULL, so
-    a value that is the empty string also reads back as NULL.
+    NULL is written as an empty field and the empty string as ``""``, so
+    :func:`read_report` reads both back as they were.
     """
     (
         df.write.mode("overwrite")
@@ -129,14 +129,11 @@ def write_report(df: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
-    """Read every part file of a CSV report folder with a declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Read every part file of a CSV report folder with a declared schema.
+
+    An empty field is NULL; a quoted empty field is the empty string.
+    """
+    return spark.read.schema(schema).options(**RAW_TEXT_CSV_OPTIONS).csv(path)
 
 
 def fetch_report(df: DataFrame, max_rows: int = 100_000) -> list:

@@ -101,8 +101,7 @@ def test_report_round_trip_keeps_nulls_and_empty_text(spark, scratch):
     parts = [p for p in os.listdir(path) if p.endswith(".csv")]
     assert len(parts) > 1
     back = sorted(tuple(r) for r in read_report(spark, path).collect())
-    # An empty field reads as NULL, including the quoted empty string.
-    assert back == sorted([("0-20", None, 4, 0.5), *rows[1:]])
+    assert back == sorted(rows)
     write_report(df.limit(1), path)
     assert read_report(spark, path).count() == 1
 
