@@ -27,35 +27,55 @@ def _locations(spark: SparkSession, job: str, source: str, location: str | None)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_ingest_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Cleaned events appended by a stream over the raw events.
+def stream_ingest_events_from(
+    spark: SparkSession, source: str, location: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Cleaned events appended by a stream over raw event files arriving at ``source``.
 
     ``location`` holds the table and the saved progress; by default one
     location per input under the shared folder, so a rerun resumes.
     """
-    source = single_table_glob(data_dir, "store_events")
     table, checkpoint = _locations(spark, "clean_events", source, location)
-    jobs.run(jobs.start_clean_ingest(spark, source, table, checkpoint))
+    jobs.run(jobs.start_clean_ingest(spark, source, table, checkpoint, max_files_per_trigger))
     return spark.read.schema(CLEAN_SCHEMA).parquet(table)
 
 
-def _current(spark: SparkSession, data_dir: str, job: str, counts, finish, location: str | None) -> DataFrame:
-    source = single_table_glob(data_dir, "store_events")
-    table, checkpoint = _locations(spark, job, source, location)
-    jobs.run(jobs.start_current_aggregate(spark, source, table, checkpoint, counts, finish))
+def stream_ingest_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    return stream_ingest_events_from(spark, single_table_glob(data_dir, "store_events"), location)
+
+
+# Funnel aggregates a stream can keep current: (streaming counts, rates added to each result).
+CURRENT_REPORTS = {
+    "category_conversion": (jobs.category_counts, jobs.category_rates),
+    "price_conversion": (jobs.price_band_counts, jobs.price_band_rates),
+    "brand_engagement": (jobs.brand_counts, jobs.brand_totals),
+}
+
+
+def current_report_from(
+    spark: SparkSession,
+    source: str,
+    report: str,
+    location: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep one of :data:`CURRENT_REPORTS` current over raw event files arriving at ``source``."""
+    counts, finish = CURRENT_REPORTS[report]
+    table, checkpoint = _locations(spark, report, source, location)
+    jobs.run(jobs.start_current_aggregate(spark, source, table, checkpoint, counts, finish, max_files_per_trigger))
     return spark.read.parquet(table)
 
 
 def stream_category_conversion(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    return _current(spark, data_dir, "category_conversion", jobs.category_counts, jobs.category_rates, location)
+    return current_report_from(spark, single_table_glob(data_dir, "store_events"), "category_conversion", location)
 
 
 def stream_price_conversion(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    return _current(spark, data_dir, "price_conversion", jobs.price_band_counts, jobs.price_band_rates, location)
+    return current_report_from(spark, single_table_glob(data_dir, "store_events"), "price_conversion", location)
 
 
 def stream_brand_engagement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    return _current(spark, data_dir, "brand_engagement", jobs.brand_counts, jobs.brand_totals, location)
+    return current_report_from(spark, single_table_glob(data_dir, "store_events"), "brand_engagement", location)
 
 
 def stream_event_text_ingest_from(
