@@ -140,40 +140,46 @@ def event_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 class TextToClean:
     """Outputs of a whole text ingest and the counts of each."""
 
+    accepted: str
     cleaned: str
     rejected: str
     counts: DataFrame
 
 
 def text_to_clean_events_to(
-    spark: SparkSession, source: str, cleaned: str, rejected: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    cleaned: str,
+    rejected: str,
+    fmt: str = "parquet",
+    accepted: str | None = None,
 ) -> TextToClean:
     """Type raw text, quarantine malformed rows, clean the accepted rows and replace the cleaned table.
 
-    ``counts`` has one row with ``accepted_rows``, ``rejected_rows`` and
-    ``rows_written``.
+    The typed accepted rows are written once (by default beside the cleaned
+    table, at ``<cleaned>_accepted``) and cleaning reads that table, so the raw
+    text is read twice in all: once per output. ``counts`` has one row with
+    ``accepted_rows``, ``rejected_rows`` and ``rows_written``, each counted
+    from a written table.
     """
-    typed = type_event_text(read_event_text(spark, source, fmt))
-    write_events(rejected_events(typed), rejected)
-    write_events(clean_events(accepted_events(typed)), cleaned)
-    accepted_rows = typed.where(F.col("reject_column").isNull()).agg(F.count(F.lit(1)).alias("accepted_rows"))
-    rejected_rows = count_rows(spark, rejected, "rejected_rows")
-    written = count_rows(spark, cleaned, "rows_written")
+    accepted = accepted or f"{cleaned.rstrip('/')}_accepted"
+    ingest_event_text_to(spark, source, accepted, rejected, fmt)
+    write_events(clean_events(read_events(spark, accepted, RAW_SCHEMA)), cleaned)
     one = F.lit(1).alias("one")
     counts = (
-        accepted_rows.select(one, "*")
-        .join(rejected_rows.select(one, "*"), "one")
-        .join(written.select(one, "*"), "one")
+        count_rows(spark, accepted, "accepted_rows").select(one, "*")
+        .join(count_rows(spark, rejected, "rejected_rows").select(one, "*"), "one")
+        .join(count_rows(spark, cleaned, "rows_written").select(one, "*"), "one")
         .drop("one")
     )
-    return TextToClean(cleaned, rejected, counts)
+    return TextToClean(accepted, cleaned, rejected, counts)
 
 
 def text_to_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table written from the raw text rows; the row counts go to the log."""
     source = table_path(data_dir, "event_text_rows")
     base = output_path(spark, "text_to_clean", source_key(source))
-    done = text_to_clean_events_to(spark, source, f"{base}/cleaned", f"{base}/rejected")
+    done = text_to_clean_events_to(spark, source, f"{base}/cleaned", f"{base}/rejected", accepted=f"{base}/accepted")
     counts = done.counts.first()
     log.info(
         "text ingest of %s: %d accepted, %d rejected, %d cleaned rows written",
