@@ -70,3 +70,27 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A location under the shared folder that no other run uses."""
     return "/".join([shared_dir(spark), "storefunnel", *parts, uuid.uuid4().hex])
+
+
+def sized_conf(
+    input_bytes: int,
+    cores: int,
+    partition_bytes: int = 256 * 1024 * 1024,
+    split_bytes: tuple[int, int] = (128 * 1024 * 1024, 1024 * 1024 * 1024),
+) -> dict[str, str]:
+    """Settings sized to an input of ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions are chosen so that a shuffle as large as the input
+    (cleaning's deduplication is close to that) gives about ``partition_bytes``
+    per partition, never fewer than the cores; adaptive execution starts from
+    that number and merges partitions that turn out small. Input splits aim at
+    a few waves of tasks per core, within ``split_bytes``.
+    """
+    low, high = split_bytes
+    partitions = max(cores, -(-input_bytes // partition_bytes))
+    split = min(high, max(low, input_bytes // max(1, cores * 4)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split),
+    }
