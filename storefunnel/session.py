@@ -75,16 +75,20 @@ def run_path(spark: SparkSession, *parts: str) -> str:
 def sized_conf(
     input_bytes: int,
     cores: int,
-    partition_bytes: int = 256 * 1024 * 1024,
+    partition_bytes: int = 1024 * 1024 * 1024,
     split_bytes: tuple[int, int] = (128 * 1024 * 1024, 1024 * 1024 * 1024),
 ) -> dict[str, str]:
     """Settings sized to an input of ``input_bytes`` on ``cores`` cores.
 
     Shuffle partitions are chosen so that a shuffle as large as the input
-    (cleaning's deduplication is close to that) gives about ``partition_bytes``
-    per partition, never fewer than the cores; adaptive execution starts from
-    that number and merges partitions that turn out small. Input splits aim at
-    a few waves of tasks per core, within ``split_bytes``.
+    gives about ``partition_bytes`` per partition, never fewer than the cores.
+    Cleaning's deduplication shuffles about half the input (five of nine
+    columns, repeats merged before the shuffle), so its partitions come out
+    near half that and spill safely; adaptive execution starts from that
+    number and merges partitions that turn out small. Fewer, larger partitions
+    also keep the count of shuffle blocks (map tasks times partitions) in
+    check. Input splits aim at a few waves of tasks per core, within
+    ``split_bytes``.
     """
     low, high = split_bytes
     partitions = max(cores, -(-input_bytes // partition_bytes))

@@ -25,7 +25,7 @@ def test_sizes_follow_the_input():
 
     tb = 1024**4
     big = sized_conf(100 * tb, 4000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 4 * 1024
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024
     assert int(big["spark.sql.files.maxPartitionBytes"]) <= 1024**3
     small = sized_conf(10 * 1024**2, 8)
     assert small["spark.sql.shuffle.partitions"] == "8"
