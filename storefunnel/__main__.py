@@ -5,6 +5,9 @@
     spark-submit storefunnel/__main__.py ingest --source PATH --target PATH [--format csv]
     spark-submit storefunnel/__main__.py publish --source PATH --target PATH
 
+``--input-bytes N`` (with ``--cores``) sizes shuffle partitions and input
+splits to the input; see :func:`storefunnel.session.sized_conf`.
+
 ``report`` runs one query over a folder of store tables and either writes it
 (Parquet, or headed CSV with ``--csv``) or prints its first rows.
 """
@@ -19,7 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from storefunnel.plans import checks, foreign, funnel_reports, ingest, streams
-from storefunnel.session import build_session
+from storefunnel.session import build_session, sized_conf
 from storefunnel.sources.events import write_events, write_report
 
 PLAN_MODULES = (funnel_reports, checks, foreign, ingest, streams)
@@ -52,6 +55,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         job.add_argument("--target", required=True)
         if name == "ingest":
             job.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    for command in sub.choices.values():
+        if command.prog.split()[-1] != "list":
+            command.add_argument("--input-bytes", type=int, help="size of the input, to size shuffles and splits")
+            command.add_argument("--cores", type=int, help="cores of the cluster (default: Spark's parallelism)")
     args = parser.parse_args(argv)
 
     available = reports()
@@ -59,6 +66,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print("\n".join(sorted(available)))
         return 0
     spark = spark or build_session()
+    if args.input_bytes:
+        cores = args.cores or spark.sparkContext.defaultParallelism
+        for key, value in sized_conf(args.input_bytes, cores).items():
+            spark.conf.set(key, value)
     if args.command == "report":
         if args.name not in available:
             parser.error(f"unknown report {args.name!r}; see 'list'")
