@@ -21,6 +21,9 @@ CHUNK_BYTES = 2_000_000
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 
+# Everything in ASCII but letters and digits: between these stand words without their punctuation.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 # An odd multiplier, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, dtype=np.uint64)
@@ -101,9 +104,12 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
 
-def words_of(texts: Texts) -> Words:
-    """All words of all texts; a word never runs on into the next text."""
-    ink = ~_SPACES[texts.data]
+def words_of(texts: Texts, breaks: np.ndarray = _SPACES) -> Words:
+    """All words of all texts; a word never runs on into the next text.
+
+    ``breaks`` says for each byte value whether it separates words.
+    """
+    ink = ~breaks[texts.data]
     n = len(ink)
     before = np.zeros(n, dtype=bool)
     before[1:] = ink[:-1]
