@@ -12,10 +12,11 @@ range, and each task streams its range into one file.
 
 from __future__ import annotations
 
+import functools
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +27,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefunnel.llm.part_tokens import PartTokens
 from storefunnel.llm.tables import saved
-from storefunnel.llm.words import chunks, texts_of, words_of
+from storefunnel.llm.words import NOT_ALPHANUMERIC, Texts, Words, chunks, lower_ascii, texts_of, words_of
 from storefunnel.session import run_path
 
 IDS_MAGIC = 0x184D2A50
@@ -35,57 +37,45 @@ SEEK_TABLE_MAGIC = 0x184D2A5E
 FOOTER_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 
-# Distinct words remembered by a task; beyond that it starts anew.
-REMEMBERED_WORDS = 300_000
+# Between one of these and a letter or digit stands a border of words even without white space.
+MARKS = np.zeros(256, dtype=bool)
+MARKS[list(b"!#$%&*,.:;?|")] = True
 
 
-class WordTokens:
-    """Ids of texts for an encoder that treats white space only as a separator.
+def word_parts(texts: Texts) -> Words:
+    """Words, divided again where a letter or digit meets one of the marks ``!#$%&*,.:;?|``."""
+    words = words_of(texts)
+    data = texts.data
+    plain = ~NOT_ALPHANUMERIC & (np.arange(256) < 128)
+    kind = MARKS.astype(np.int8) - plain.astype(np.int8)
+    kinds = kind[data]
+    cuts = np.flatnonzero(kinds[1:] * kinds[:-1] < 0) + 1
+    cuts = np.setdiff1d(cuts, words.starts, assume_unique=True)  # where a text ends, a word does too
+    starts = np.sort(np.concatenate([words.starts, cuts]))
+    ends = np.sort(np.concatenate([words.ends, cuts]))
+    return Words(starts, ends, np.searchsorted(starts, texts.offsets))
 
-    Such an encoder gives a text the ids of its words one after another, so
-    each distinct word is encoded once and looked up from then on.
-    """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
-        self.encode_words = encode_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.begin = np.zeros(1, dtype=np.int64)
-
-    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and each text's range in them."""
-        texts = texts_of(column)
-        words = words_of(texts)
-        hashes, example, which = np.unique(
-            texts.span_hashes(words.starts, words.ends), return_index=True, return_inverse=True
-        )
-        if len(self.place) + len(hashes) > REMEMBERED_WORDS:
-            self._forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.place]
-        if new:
-            data, at = texts.data.tobytes(), example[new]
-            found = self.encode_words([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
-            self.place.update((keys[i], len(self.begin) - 1 + k) for k, i in enumerate(new))
-            lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.fromiter((x for ids in found for x in ids), dtype=np.uint32, count=lengths.sum())])
-        place = np.fromiter(map(self.place.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
-        begin, lengths = self.begin[place], self.begin[place + 1] - self.begin[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], lengths)]
-        return ids, ends[words.first]
-
-
-def tokenizer_words(definition: str) -> WordTokens:
-    """Ids by a tokenizer (its JSON text) that drops white space, without special tokens around the text."""
+@functools.lru_cache(maxsize=1)
+def tokenizer_parts(definition: str) -> PartTokens:
+    """Ids by a tokenizer (its JSON text), without special tokens around the text.
+
+    It must drop white space, tell letters from marks, and turn text into lower
+    case. Then a text's ids are those of its words and marks one after another.
+    A worker keeps what it has encoded for its next tasks.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    return WordTokens(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+
+    def encode(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        data = texts.data.tobytes()
+        parts = [data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
+        found = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter((x for ids in found for x in ids), dtype=np.int64, count=lengths.sum()), lengths
+
+    return PartTokens(word_parts, encode)
 
 
 class TokenFileWriter:
@@ -158,7 +148,7 @@ class TokenFiles:
 def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str | None = None) -> TokenFiles:
     """Write every document's ids, followed by ``end_id``, in ascending ``doc_id`` order.
 
-    ``definition`` is the JSON text of a tokenizer that drops white space. A
+    ``definition`` is the JSON text of a tokenizer as :func:`tokenizer_parts` needs it. A
     missing text is an empty one; documents without an id come first. Files go
     to ``folder``, by default a new one under the session's shared folder. A
     task that runs twice writes two files, and only the one of the attempt
@@ -167,12 +157,12 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     folder = folder or run_path(docs.sparkSession, "llm", "tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, writer, n_ids = tokenizer_words(definition), None, 0
+        encode, writer, n_ids = tokenizer_parts(definition), None, 0
         for batch in chunks(batches):
             if writer is None:
                 uri = f"{folder}/{uuid.uuid4().hex}.zst"
                 writer = TokenFileWriter(uri)
-            ids, ends = encode(batch.column("text"))
+            ids, ends = encode(lower_ascii(texts_of(batch.column("text"))))
             for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 writer.add(doc_id, np.append(ids[ends[k] : ends[k + 1]], np.uint32(end_id)))
             n_ids += len(ids) + batch.num_rows
