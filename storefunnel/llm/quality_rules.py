@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefunnel.llm.words import chunks, mix, texts_of, window_hashes, words_of
+from storefunnel.llm.words import chunks, lines_of, mix, texts_of, window_hashes, words_of
 
 GOOD, ABSTAIN, BAD = 0, 1, 2
 
@@ -77,14 +77,9 @@ def statistics(column: pa.Array) -> dict[str, np.ndarray]:
     for k in range(3):
         repeated[begins + k] = True
 
-    breaks = np.flatnonzero(data == 10)
-    begin = np.union1d(offsets[:-1], breaks + 1)
-    begin = begin[begin < len(data)]
-    end = np.append(begin[1:], len(data))
-    end = end - (data[np.maximum(end - 1, 0)] == 10)
-    inked = np.searchsorted(words.starts, end) > np.searchsorted(words.starts, begin)
-    begin, end = begin[inked], end[inked]
-    of_line = np.searchsorted(offsets, begin, side="right") - 1
+    lines = lines_of(texts)
+    inked = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    begin, end, of_line = lines.starts[inked], lines.ends[inked], lines.text_index()[inked]
     n_lines = np.bincount(of_line, minlength=n)
     n_dup_lines = n_lines - _distinct(texts.span_hashes(begin, end), of_line, n)
 

@@ -122,6 +122,20 @@ def words_of(texts: Texts, breaks: np.ndarray = _SPACES) -> Words:
     return Words(starts, ends, np.searchsorted(starts, texts.offsets))
 
 
+def lines_of(texts: Texts) -> Words:
+    """All lines of all texts, without their line feeds, as ``split`` gives them: an empty text is one empty line."""
+    breaks = np.flatnonzero(texts.data == 10)
+    first = np.concatenate([[0], np.cumsum(np.diff(np.searchsorted(breaks, texts.offsets)) + 1)])
+    opens = np.zeros(first[-1], dtype=bool)
+    opens[first[:-1]] = True
+    closes = np.zeros(first[-1], dtype=bool)
+    closes[first[1:] - 1] = True
+    starts, ends = np.empty(first[-1], dtype=np.int64), np.empty(first[-1], dtype=np.int64)
+    starts[opens], starts[~opens] = texts.offsets[:-1], breaks + 1
+    ends[closes], ends[~closes] = texts.offsets[1:], breaks
+    return Words(starts, ends, first)
+
+
 def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of each text's values, where text ``d`` has ``values[first[d]:first[d + 1]]``."""
     sums = np.zeros((len(values) + 1, *values.shape[1:]), dtype=np.result_type(values.dtype, np.int64))
