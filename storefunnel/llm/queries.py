@@ -19,6 +19,7 @@ from storefunnel.llm import (
     quality_classifier,
     quality_rules,
     sentencepiece,
+    substring_dedup,
     token_files,
     toxicity,
 )
@@ -49,6 +50,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return line_dedup.delete_repeated_lines(docs, count="n_deleted_lines")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones, exactly or nearly."""
+    return substring_dedup.repeated_passages(table(spark, data_dir, "documents"))
+
+
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold benchmark items, exactly or edited."""
     return decontamination.find_benchmark_copies(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
