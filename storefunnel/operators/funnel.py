@@ -101,27 +101,37 @@ def attach_counts(left: DataFrame, right: DataFrame, on: Sequence[str], counts:
     return fill_zero(left.join(right, list(on), "left"), counts)
 
 
+def distinct_names(labels: Sequence[object], taken: Sequence[str]) -> list[str]:
+    """A column name for each label, NULL as ``null``, that Spark and its file formats tell apart.
+
+    Names are compared without regard to case. A label that meets a name
+    already taken gets the first free ending of ``_2``, ``_3`` and so on.
+    """
+    used, names = {name.lower() for name in taken}, []
+    for label in labels:
+        base = name = "null" if label is None else str(label)
+        ending = 2
+        while name.lower() in used:
+            name, ending = f"{base}_{ending}", ending + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def pivot_counts(
-    df: DataFrame,
-    keys: Sequence[str],
-    labels: Sequence[str] | None = None,
-    column: str = "event_type",
-    max_labels: int = 10_000,
+    df: DataFrame, keys: Sequence[str], labels: Sequence[str] | None = None, column: str = "event_type"
 ) -> DataFrame:
     """Wide table: one count column per label, zero-filled, in one aggregate.
 
     Without ``labels`` the distinct values of ``column`` are found first (a
-    small job; more than ``max_labels`` of them raise ``ValueError``) and
-    sorted, with a NULL value counted under ``null`` as a pivot would.
+    small job) and sorted, a NULL value first. Columns are named by
+    :func:`distinct_names`, so labels such as ``view`` and ``VIEW`` can be stored side by side.
     """
     if labels is None:
-        found = [r[0] for r in df.select(column).distinct().limit(max_labels + 1).collect()]
-        if len(found) > max_labels:
-            raise ValueError(f"{column} has more than {max_labels} distinct values")
-        labels = sorted(found, key=lambda v: (v is not None, v))
+        labels = sorted((r[0] for r in df.select(column).distinct().collect()), key=lambda v: (v is not None, v))
     counts = [
-        F.count_if(F.col(column).eqNullSafe(F.lit(label))).alias("null" if label is None else str(label))
-        for label in labels
+        F.count_if(F.col(column).eqNullSafe(F.lit(label))).alias(name)
+        for label, name in zip(labels, distinct_names(labels, keys))
     ]
     if not counts:
         return df.select(*keys).distinct()

@@ -8,6 +8,8 @@ work stays in Spark and only the final, small table reaches a plotting tool.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,51 +60,32 @@ def price_band_trend(cells: DataFrame) -> DataFrame:
     return result.orderBy("band_order")
 
 
+# Chances that a Poisson variable with mean 1 is at most 0, 1, 2, ...
+POISSON_EDGES = tuple(sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(12))
+
+
 def price_band_trend_bootstrap(
     cells: DataFrame, resamples: int = 1000, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Per band, the mean rate with a percentile bootstrap confidence interval.
 
-    For each band with ``n`` rates, ``resamples`` samples of size ``n`` are drawn
-    with replacement, each sample's mean is taken, and the interval spans the
-    central ``confidence`` share of those means. Draw ``j`` of resample ``b``
-    picks the rate at a position given by a hash of (seed, band, b, j) in the
-    band's rates sorted by value, so the result is the same on every run and
-    every partitioning.
-
-    A band's rates are one per category, so they form a short array; each
-    resample is one row that averages its draws from that array with
-    higher-order functions. Resample rows spread over the tasks, and only
-    their means (with the band's size and mean) go on to the percentiles, so
-    the rates are computed once.
+    In each of ``resamples`` resamples every rate gets a weight, 0, 1, 2 and so
+    on with the chances of a Poisson distribution with mean 1, as if it had been
+    drawn that often. The interval spans the central ``confidence`` share of
+    the weighted means. The weights follow from a hash of (seed, band,
+    category, resample), so the result is the same on every run and every
+    partitioning. The means are plain sums, which Spark adds up in each task
+    before the shuffle; no task needs all rates of a band.
     """
     rated = cells.where(F.col("conversion_rate").isNotNull())
-    bands = rated.groupBy("price_range").agg(
-        F.array_sort(F.collect_list("conversion_rate")).alias("rates"),
+    drawn = rated.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    draw = F.xxhash64(F.lit(seed), "price_range", "top_level_category", "resample")
+    chance = F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))
+    weight = sum((F.when(chance >= edge, 1.0).otherwise(0.0) for edge in POISSON_EDGES), F.lit(0.0))
+    means = drawn.groupBy("price_range", "resample").agg(
+        F.count(F.lit(1)).alias("n"),
         F.avg("conversion_rate").alias("mean_rate"),
-    )
-    n = F.size("rates")
-    draws = F.transform(
-        F.sequence(F.lit(1), n),
-        lambda j: F.element_at(
-            F.col("rates"),
-            (F.pmod(F.xxhash64(F.lit(seed), F.col("price_range"), F.col("resample"), j), n) + 1).cast("int"),
-        ),
-    )
-    means = (
-        bands.select(
-            "price_range",
-            "rates",
-            "mean_rate",
-            F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample"),
-        )
-        .repartition("price_range", "resample")
-        .select(
-            "price_range",
-            "mean_rate",
-            n.alias("n"),
-            (F.aggregate(draws, F.lit(0.0), lambda acc, x: acc + x) / n.cast("double")).alias("resample_mean"),
-        )
+        F.try_divide(F.sum(weight * F.col("conversion_rate")), F.sum(weight)).alias("resample_mean"),
     )
     tail = (1.0 - confidence) / 2.0
     result = means.groupBy("price_range").agg(

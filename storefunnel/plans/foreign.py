@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storefunnel.operators import analyses, reports
 from storefunnel.plans import funnel_reports
 from storefunnel.plans.ingest import source_key
-from storefunnel.session import output_path
+from storefunnel.session import run_path
 from storefunnel.sources.events import read_foreign_clean_events as read_foreign
 from storefunnel.sources.events import read_report, table_path, write_report
 
@@ -32,7 +32,7 @@ def read_foreign_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_conversion_at(spark: SparkSession, uri: str) -> DataFrame:
     """Category conversion over cleaned events stored at ``uri`` (a path, URI or glob), as stored."""
-    return analyses.category_conversion(read_foreign(spark, uri))
+    return analyses.category_conversion(read_foreign(spark, uri, ["event_type", "category_code"]))
 
 
 def category_conversion_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,8 @@ def price_conversion_export_to(spark: SparkSession, uri: str, target: str) -> Da
 
 
 def _export_path(spark: SparkSession, data_dir: str, job: str) -> str:
-    # One location per job: the trend reads its own export back, so rerunning
-    # the export job never replaces files the trend's DataFrame still lists.
-    return output_path(spark, job, source_key(foreign_events_path(data_dir)))
+    # A new location for each run: the DataFrame that an earlier run returned still reads its own files.
+    return run_path(spark, job, source_key(foreign_events_path(data_dir)))
 
 
 def price_conversion_export(spark: SparkSession, data_dir: str) -> DataFrame:

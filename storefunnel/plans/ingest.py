@@ -1,13 +1,13 @@
 """Ingest jobs: raw events in, cleaned Parquet tables and published reports out.
 
-Every job writes with ``overwrite``, so a rerun replaces its earlier output
-and leaves the same table. Counts are taken from the written tables, not from
+Every job replaces the table at the location it is given. Counts are taken from the written tables, not from
 accumulators during the write: a task retried after a lost executor can add to
 an accumulator twice, but the committed table holds each row once.
 
 The ``*_to`` functions take explicit locations, for schedulers. The
 two-argument forms take a folder of store tables and write under the session's
-shared folder (``spark.checkpoint.dir``), one location per input folder.
+shared folder (``spark.checkpoint.dir``), a new location for each run: a later
+or a failed run leaves the tables of earlier ones as they are.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +28,7 @@ from storefunnel.operators import analyses
 from storefunnel.operators.cleaning import clean_events
 from storefunnel.operators.funnel import category_event_grid
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA
-from storefunnel.session import output_path
+from storefunnel.session import run_path
 from storefunnel.sources.events import read_event_text, read_events, read_events_csv, table_path, write_events
 from storefunnel.sources.text import accepted_events, rejected_events, type_event_text
 
@@ -49,14 +49,17 @@ def count_rows(spark: SparkSession, path: str, name: str = "rows_written", fmt:
 # Cleaning ingest -----------------------------------------------------------
 
 
-def ingest_clean_events_to(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
+def ingest_clean_events_to(
+    spark: SparkSession, source: str, target: str, fmt: str = "parquet", missing_words: Sequence[str] = ()
+) -> DataFrame:
     """Read raw events with the declared schema, clean them and replace the table at ``target``.
 
     Returns one row with ``rows_written``. ``fmt`` is ``parquet`` or ``csv``
-    (headed, times like ``2030-10-05 14:22:05 UTC``); types are never inferred.
+    (headed, times like ``2030-10-05 14:22:05 UTC``, fields equal to one of
+    ``missing_words`` missing). A missing column stops the job before anything is written.
     """
     if fmt == "csv":
-        raw = read_events_csv(spark, source, RAW_SCHEMA)
+        raw = read_events_csv(spark, source, missing_words)
     else:
         raw = read_events(spark, source, RAW_SCHEMA)
     write_events(clean_events(raw), target)
@@ -70,7 +73,7 @@ def ingest_events(spark: SparkSession, source: str, target: str, fmt: str = "csv
 
 def ingest_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "store_events")
-    return ingest_clean_events_to(spark, source, output_path(spark, "clean_events", source_key(source)))
+    return ingest_clean_events_to(spark, source, run_path(spark, "clean_events", source_key(source)))
 
 
 DATED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("event_date", T.DateType())])
@@ -83,14 +86,15 @@ def ingest_clean_events_by_day_to(spark: SparkSession, source: str, target: str)
     written per date, read back from the partitioned table.
     """
     cleaned = clean_events(read_events(spark, source, RAW_SCHEMA)).withColumn("event_date", utc_date("event_time"))
-    write_events(cleaned, target, partition_by=["event_date"])
+    # Rows of one date meet in few tasks, and a very large date is split: files follow the data, not tasks times dates.
+    write_events(cleaned.hint("rebalance", "event_date"), target, partition_by=["event_date"])
     written = spark.read.schema(DATED_SCHEMA).parquet(target)
     return written.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
 def ingest_clean_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "store_events")
-    return ingest_clean_events_by_day_to(spark, source, output_path(spark, "clean_events_by_day", source_key(source)))
+    return ingest_clean_events_by_day_to(spark, source, run_path(spark, "clean_events_by_day", source_key(source)))
 
 
 # Text ingest ---------------------------------------------------------------
@@ -119,10 +123,8 @@ def ingest_event_text_to(
 
 
 def _text_ingest(spark: SparkSession, data_dir: str, job: str) -> TextIngest:
-    # Each job writes its own location, so one job's rerun never replaces files
-    # that a DataFrame returned by the other still lists.
     source = table_path(data_dir, "event_text_rows")
-    base = output_path(spark, job, source_key(source))
+    base = run_path(spark, job, source_key(source))
     return ingest_event_text_to(spark, source, f"{base}/accepted", f"{base}/rejected")
 
 
@@ -133,7 +135,7 @@ def ingest_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the text ingest: original fields and the first failing column."""
-    return spark.read.parquet(_text_ingest(spark, data_dir, "event_text_rejects").rejected)
+    return rejected_events(type_event_text(read_event_text(spark, table_path(data_dir, "event_text_rows"))))
 
 
 @dataclass(frozen=True)
@@ -178,7 +180,7 @@ def text_to_clean_events_to(
 def text_to_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table written from the raw text rows; the row counts go to the log."""
     source = table_path(data_dir, "event_text_rows")
-    base = output_path(spark, "text_to_clean", source_key(source))
+    base = run_path(spark, "text_to_clean", source_key(source))
     done = text_to_clean_events_to(spark, source, f"{base}/cleaned", f"{base}/rejected", accepted=f"{base}/accepted")
     counts = done.counts.first()
     log.info(
@@ -239,4 +241,4 @@ def publish_funnel_reports_to(
 
 def publish_funnel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "store_events")
-    return publish_funnel_reports_to(spark, source, output_path(spark, "published", source_key(source)))
+    return publish_funnel_reports_to(spark, source, run_path(spark, "published", source_key(source)))

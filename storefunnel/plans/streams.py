@@ -63,7 +63,7 @@ def current_report_from(
     counts, finish = CURRENT_REPORTS[report]
     table, checkpoint = _locations(spark, report, source, location)
     jobs.run(jobs.start_current_aggregate(spark, source, table, checkpoint, counts, finish, max_files_per_trigger))
-    return spark.read.parquet(table)
+    return jobs.read_current_aggregate(spark, table)
 
 
 def stream_category_conversion(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storefunnel.schema import CLEAN_COLUMNS, RAW_SCHEMA, TEXT_SCHEMA
+from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA, TEXT_SCHEMA, require_columns
 
 # Text layout of times in event exports, e.g. 2030-10-05 14:22:05 UTC.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
@@ -22,8 +22,12 @@ TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss z"
 
 # Read option for raw CSV text: a NUL character never occurs in an export, so an
 # unquoted empty field reads as NULL while a quoted empty field stays empty text.
+# A quote inside a field is doubled, so backslashes and line breaks are ordinary text.
 RAW_TEXT_CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0000",
@@ -46,22 +50,57 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_events(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    """Read a Parquet event table with a declared schema."""
+    """Read a Parquet event table with a declared schema.
+
+    A column that the stored table lacks is an error naming it: Spark would
+    read it as all NULL, and cleaning would then drop every row.
+    """
+    require_columns(spark.read.parquet(path), schema.fieldNames())
     return spark.read.schema(schema).parquet(path)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV files, taking each column of ``schema`` by its name in the header.
+
+    Extra columns are left behind, and a missing one is an error naming it.
+    All files must have the same header; Spark stops at one that differs.
+    Quoted fields may hold line breaks, so a file is read by one task: write
+    large exports as several files.
+    """
+    header = spark.read.options(**RAW_TEXT_CSV_OPTIONS).csv(path)
+    require_columns(header, schema.fieldNames())
+    kinds = {f.name: f.dataType for f in schema.fields}
+    stored = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in header.columns])
+    return spark.read.schema(stored).options(**RAW_TEXT_CSV_OPTIONS).csv(path).select(*schema.fieldNames())
+
+
+# Fields that pandas reads as missing, the usual spelling of gaps in exported CSV.
+MISSING_WORDS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
 def read_events_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = RAW_SCHEMA, infer: bool = False
+    spark: SparkSession, path: str, missing_words: Sequence[str] = (), infer: bool = False
 ) -> DataFrame:
-    """Read headed CSV event files.
+    """Read headed CSV event files with the raw event types.
 
-    Times like ``2030-10-05 14:22:05 UTC`` parse with the declared schema. With
-    ``infer`` the types are guessed instead, at the cost of an extra pass.
+    Columns are taken by name, and times read like ``2030-10-05 14:22:05 UTC``.
+    An empty field is missing, and so is one that is exactly one of
+    ``missing_words`` (:data:`MISSING_WORDS` for exports that spell gaps out).
+    With ``infer`` the types are guessed instead, at the cost of an extra pass.
     """
-    reader = spark.read.option("header", True).option("timestampFormat", TIME_TEXT_FORMAT)
-    if infer or schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    if infer:
+        options = {"header": True, "inferSchema": True, "timestampFormat": TIME_TEXT_FORMAT}
+        return require_columns(spark.read.options(**options).csv(path), RAW_SCHEMA.fieldNames())
+    text = read_csv_by_name(spark, path, TEXT_SCHEMA)
+    columns = []
+    for field in RAW_SCHEMA.fields:
+        value = F.when(~F.col(field.name).isin("", *missing_words), F.col(field.name))
+        typed = parse_time_text(value) if field.name == "event_time" else value.try_cast(field.dataType)
+        columns.append(typed.alias(field.name))
+    return text.select(*columns)
 
 
 def read_event_text(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -71,7 +110,8 @@ def read_event_text(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     apart from a missing one.
     """
     if fmt == "csv":
-        return spark.read.schema(TEXT_SCHEMA).options(**RAW_TEXT_CSV_OPTIONS).csv(path)
+        return read_csv_by_name(spark, path, TEXT_SCHEMA)
+    require_columns(spark.read.format(fmt).load(path), TEXT_SCHEMA.fieldNames())
     return spark.read.schema(TEXT_SCHEMA).format(fmt).load(path)
 
 
@@ -81,30 +121,25 @@ def parse_time_text(text: Column | str) -> Column:
     return F.when(c.rlike(TIME_TEXT_PATTERN), F.try_to_timestamp(c, F.lit(TIME_TEXT_FORMAT)))
 
 
-def read_foreign_clean_events(spark: SparkSession, path: str) -> DataFrame:
+def read_foreign_clean_events(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(CLEAN_SCHEMA.fieldNames())
+) -> DataFrame:
     """Read events cleaned by another engine into the cleaned-events schema.
 
-    Columns are taken by name; a text ``event_time`` is parsed as UTC, and
-    extra columns such as a stored row index are left behind. Repeats are kept.
+    Only the named ``columns`` are needed and returned; a text ``event_time``
+    is parsed as UTC, and extra columns such as a stored row index are left
+    behind. Repeats are kept.
     """
-    df = spark.read.parquet(path)
-    time = F.col("event_time")
-    if dict(df.dtypes).get("event_time") == "string":
-        time = parse_time_text("event_time")
+    df = require_columns(spark.read.parquet(path), columns)
+    text_time = dict(df.dtypes).get("event_time") == "string"
     return df.select(
-        time.cast("timestamp").alias("event_time"),
-        F.col("event_type").cast("string"),
-        F.col("category_code").cast("string"),
-        F.col("brand").cast("string"),
-        F.col("price").cast("double"),
+        *[
+            (parse_time_text(c) if c == "event_time" and text_time else F.col(c)).cast(CLEAN_SCHEMA[c].dataType).alias(c)
+            for c in columns
+        ]
     )
 
 
-def select_clean_columns(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """Keep only the named columns that are present."""
-    return df.select(*[c for c in columns if c in df.columns])
-
-
 def write_events(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write an event table as Parquet; ``overwrite`` replaces earlier output."""
     writer = df.write.mode(mode)
@@ -124,6 +159,7 @@ def write_report(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -133,19 +169,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType = REPORT_SC
 
     An empty field is NULL; a quoted empty field is the empty string.
     """
-    return spark.read.schema(schema).options(**RAW_TEXT_CSV_OPTIONS).csv(path)
-
-
-def fetch_report(df: DataFrame, max_rows: int = 100_000) -> list:
-    """Return a finished, small report's rows to the caller.
-
-    Raises ``ValueError`` instead of moving more than ``max_rows`` rows to the
-    driver, so an unexpectedly large result never lands there whole.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"report has more than {max_rows} rows; write it out instead")
-    return rows
+    return read_csv_by_name(spark, path, schema)
 
 
 def value_table(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:

@@ -128,13 +128,20 @@ def start_clean_ingest(
 # Current aggregates --------------------------------------------------------
 
 
-def _replace_result(table: str, finish: Callable[[DataFrame], DataFrame]):
+def _write_version(table: str, finish: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(table)
+        finish(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return write
 
 
+def read_current_aggregate(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete result in ``table``; a batch that is being written is not seen yet."""
+    versions = spark.read.parquet(table)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == (-1 if newest is None else newest)).drop("batch_id")
+
+
 def start_current_aggregate(
     spark: SparkSession,
     source: str,
@@ -149,15 +156,15 @@ def start_current_aggregate(
     """Keep ``finish(counts(cleaned events))`` current in the table at ``table``.
 
     ``counts`` is a streaming aggregate kept as state; after every batch its
-    complete result (one row per group, small) replaces the table, with
-    ``finish`` adding the rates.
+    complete result (one row per group, small) is added to the table as its
+    newest version, with ``finish`` adding the rates. Read it with :func:`read_current_aggregate`.
     """
     cleaned = clean_events(event_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     writer = (
         counts(cleaned)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_result(table, finish))
+        .foreachBatch(_write_version(table, finish))
     )
     with stateful_settings(spark, state_partitions):
         return _trigger(writer, available_now).start()

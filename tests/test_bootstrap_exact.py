@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import struct
 
 import numpy as np
@@ -31,19 +32,25 @@ def test_hash_matches_spark(spark):
     assert row.h == spark_xxhash64(7, "21-50", 3, 11)
 
 
+def weight(chance: float) -> int:
+    """The value of a Poisson variable with mean 1 at this point of its distribution."""
+    k, below = 0, math.exp(-1)
+    while chance >= below:
+        k += 1
+        below += math.exp(-1) / math.factorial(k)
+    return k
+
+
 def brute_force(cells: dict[str, list[float]], resamples: int, confidence: float, seed: int):
     out = {}
     tail = (1.0 - confidence) / 2.0
-    for band, values in cells.items():
-        rates = sorted(values)
-        n = len(rates)
+    for band, rates in cells.items():
         means = []
         for b in range(1, resamples + 1):
-            total = 0.0
-            for j in range(1, n + 1):
-                total += rates[spark_xxhash64(seed, band, b, j) % n]
-            means.append(total / n)
-        out[band] = (n, float(np.percentile(means, 100 * tail)), float(np.percentile(means, 100 * (1 - tail))))
+            drawn = [weight(((spark_xxhash64(seed, band, f"c{k}", b) & MASK) >> 11) / 2**53) for k in range(len(rates))]
+            if sum(drawn):
+                means.append(sum(w * r for w, r in zip(drawn, rates)) / sum(drawn))
+        out[band] = (len(rates), float(np.percentile(means, 100 * tail)), float(np.percentile(means, 100 * (1 - tail))))
     return out
 
 
@@ -55,10 +62,12 @@ def test_bootstrap_equals_brute_force(spark):
         "500+": [0.2],
     }
     df = spark.createDataFrame(
-        [(band, rate) for band, rates in cells.items() for rate in rates] + [("101-200", None)],
-        "price_range string, conversion_rate double",
+        [(band, f"c{k}", rate) for band, rates in cells.items() for k, rate in enumerate(rates)] + [("101-200", "c0", None)],
+        "price_range string, top_level_category string, conversion_rate double",
     )
-    got = {r.price_range: (r.categories, r.ci_lower, r.ci_upper) for r in price_band_trend_bootstrap(df, 300, 0.9, 5).collect()}
+    trend = price_band_trend_bootstrap(df, 300, 0.9, 5)
+    assert "collect_list" not in trend._jdf.queryExecution().toString()
+    got = {r.price_range: (r.categories, r.ci_lower, r.ci_upper) for r in trend.collect()}
     want = brute_force(cells, 300, 0.9, 5)
     assert set(got) == set(want)
     for band, (n, lo, hi) in want.items():

@@ -21,7 +21,7 @@ from storefunnel.operators.funnel import (
     pivot_counts,
 )
 from storefunnel.plans import funnel_reports
-from storefunnel.sources.events import fetch_report, value_table
+from storefunnel.sources.events import value_table
 
 
 @pytest.fixture(scope="module")
@@ -79,9 +79,3 @@ def test_drop_inactive_keeps_groups_with_any_count(spark):
 def test_event_share_equals_purchase_share(events):
     share = event_share(events.where(F.col("category_code").isNotNull()), ["category_code"], "purchase", "purchase_share_pct")
     assert_same_rows(spark_rows(share), spark_rows(analyses.category_purchase_share(events)))
-
-
-def test_fetch_report_refuses_large_results(spark):
-    assert len(fetch_report(spark.range(10), max_rows=10)) == 10
-    with pytest.raises(ValueError):
-        fetch_report(spark.range(11), max_rows=10)

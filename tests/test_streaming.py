@@ -67,7 +67,7 @@ def test_current_aggregates_equal_batch_answers(spark, scratch, raw_table, count
     jobs.run(jobs.start_current_aggregate(spark, landing, table, checkpoint, counts, finish, max_files_per_trigger=1))
     _land(raw_table, landing, 2, CHUNKS, repeat_of=1)
     jobs.run(jobs.start_current_aggregate(spark, landing, table, checkpoint, counts, finish, max_files_per_trigger=3))
-    streamed = spark.read.parquet(table)
+    streamed = jobs.read_current_aggregate(spark, table)
     expected = analysis(clean_events(read_events(spark, table_path(data_dir("odd"), "store_events"))))
     assert streamed.columns == expected.columns
     assert_same_rows(spark_rows(streamed), spark_rows(expected))
@@ -82,6 +82,7 @@ def test_text_stream_keeps_repeats_and_quarantines(spark, scratch):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", 700)
+        .option("escape", '"')
         .csv(landing)
     )
     outputs = jobs.TextStreamOutputs(os.path.join(scratch, "accepted"), os.path.join(scratch, "rejected"))
