@@ -151,7 +151,9 @@ def delete_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFram
     one document, and lines repeated within a document stay.
     """
     deletions = saved(lines_to_delete(docs), "deleted_lines")
-    joined = docs.join(deletions.select(F.col("doc_id").alias("_repeats_id"), F.col("delete").alias("_repeats")), F.col("doc_id") == F.col("_repeats_id"), "left")
+    # As many documents may lose lines as there are documents, so this side is never broadcast.
+    deletions = deletions.select(F.col("doc_id").alias("_repeats_id"), F.col("delete").alias("_repeats")).hint("merge")
+    joined = docs.join(deletions, F.col("doc_id") == F.col("_repeats_id"), "left")
     gone = F.coalesce(F.col("_repeats"), F.array().cast("array<int>"))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(gone, i)), "\n")
     text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept).alias("text")

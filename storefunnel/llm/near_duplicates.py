@@ -201,4 +201,4 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
     ``doc_id`` cannot be told apart and stay.
     """
     others = near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).distinct()
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns).distinct()
