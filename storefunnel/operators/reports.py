@@ -73,8 +73,8 @@ def price_band_trend_bootstrap(
     on with the chances of a Poisson distribution with mean 1, as if it had been
     drawn that often. The interval spans the central ``confidence`` share of
     the weighted means. The weights follow from a hash of (seed, band,
-    category, resample), so the result is the same on every run and every
-    partitioning. The means are plain sums, which Spark adds up in each task
+    category, resample), and the means are rounded to twelve places, so the
+    order in which rates are added does not show in the interval. The means are plain sums, which Spark adds up in each task
     before the shuffle; no task needs all rates of a band.
     """
     rated = cells.where(F.col("conversion_rate").isNotNull())
@@ -85,7 +85,7 @@ def price_band_trend_bootstrap(
     means = drawn.groupBy("price_range", "resample").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("conversion_rate").alias("mean_rate"),
-        F.try_divide(F.sum(weight * F.col("conversion_rate")), F.sum(weight)).alias("resample_mean"),
+        F.round(F.try_divide(F.sum(weight * F.col("conversion_rate")), F.sum(weight)), 12).alias("resample_mean"),
     )
     tail = (1.0 - confidence) / 2.0
     result = means.groupBy("price_range").agg(

@@ -16,7 +16,8 @@ from pyspark.sql import Row
 from storefunnel.operators import analyses, reports
 from storefunnel.operators.cleaning import clean_events, deduplicate, drop_identifiers, drop_incomplete
 from storefunnel.operators.funnel import category_event_grid
-from storefunnel.schema import CLEAN_SCHEMA
+from storefunnel.operators.quality import duplicate_event_report, raw_event_quality_report
+from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from storefunnel.sources.events import read_events_csv
 
 # Made-up raw events in CSV form, as exported by a store.
@@ -225,3 +226,71 @@ def test_empty_input_gives_no_rows_and_full_schema(spark):
         assert out.count() == 0
     maxima = reports.price_conversion_maxima(analyses.price_conversion_viewed(empty)).collect()
     assert maxima == [Row(max_views=None, max_conversion_rate=None)]
+
+
+def cells(df, keys, value):
+    return {tuple(r[k] for k in keys): r6(r[value]) for r in df.collect()}
+
+
+def test_brand_and_band_reports(funnel):
+    band = ["price_range", "top_level_category"]
+    assert by_key(analyses.brand_cart_abandonment(funnel), "brand", "cart_abandonment_rate") == {"acme": 0.0, "zed": 0.0, "bolt": 0.0}
+    assert by_key(analyses.brand_conversion(funnel), "brand", "conversion_rate") == {"acme": 0.8, "bolt": 0.5, "zed": 0.111111}
+    assert cells(analyses.price_band_purchase_conversion(funnel), band, "conversion_rate") == {
+        ("0-20", "electronics"): 0.25,
+        ("21-50", "apparel"): 3.0,
+        ("21-50", "electronics"): 0.2,
+        ("51-100", "kids"): None,
+        ("101-200", "auto"): 0.0,
+        ("500+", "electronics"): 0.0,
+    }
+    assert cells(analyses.brand_price_band_conversion(funnel), ["brand", "price_range"], "conversion_rate") == {
+        ("acme", "0-20"): 0.5,
+        ("acme", "21-50"): 2.0,
+        ("bolt", "101-200"): 0.0,
+        ("zed", "21-50"): 0.0,
+        ("zed", "500+"): 0.25,
+    }
+    assert cells(analyses.price_band_abandonment(funnel), band, "cart_abandonment_rate") == {
+        ("0-20", "electronics"): 0.5,
+        ("21-50", "apparel"): -0.5,
+        ("21-50", "electronics"): None,
+        ("51-100", "kids"): 0.0,
+        ("500+", "electronics"): 1.0,
+    }
+    shares = analyses.brand_engagement_share(analyses.brand_category_engagement(funnel))
+    assert cells(shares, ["top_level_category", "brand"], "engagement_share_pct") == {
+        ("electronics", "acme"): 33.333333,
+        ("electronics", "zed"): 66.666667,
+        ("apparel", "acme"): 100.0,
+        ("kids", "bolt"): 100.0,
+        ("auto", "bolt"): 100.0,
+    }
+
+
+def test_daily_counts_and_reconciliation(funnel):
+    day = analyses.daily_funnel_counts(funnel).collect()
+    assert [tuple(r) for r in day] == [(dt.date(2024, 1, 1), 16, 6, 6, 0.375, 0.375)]
+    own = analyses.category_conversion(funnel)
+    other = analyses.category_conversion(funnel.where("category_code in ('kids', 'apparel.shoes')").union(funnel.where("brand = 'acme' and event_type = 'view'")))
+    found = cells(analyses.conversion_reconciliation(own, other), ["category_code"], "rate_difference")
+    assert found[("apparel.shoes",)] == 1.5 and found[("electronics.phone",)] == 0.125
+    assert found[("kids",)] is None and found[("auto.tyre",)] is None and len(found) == 6
+
+
+def test_quality_reports(spark):
+    # Made-up raw rows: one repeated, one differing only in its user, one with a NaN price, one without a brand.
+    time, nan = dt.datetime(2024, 1, 1), float("nan")
+    rows = [(time, "view", 1, 1, "a", "b", 1.0, user, "s") for user in (1, 1, 2)]
+    rows += [(time, "view", 1, 1, "a", "b", nan, 1, "s"), (time, "view", 1, 1, "a", None, 1.0, 1, "s")]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    assert duplicate_event_report(raw).first().asDict() == {
+        "total_rows": 5,
+        "distinct_rows": 4,
+        "complete_rows": 3,
+        "complete_distinct_rows": 2,
+        "cleaned_rows": 1,
+        "merged_rows": 1,
+    }
+    profile = {r.column_name: tuple(r)[1:] for r in raw_event_quality_report(raw).collect()}
+    assert profile["price"] == (0, 1, 2, 5) and profile["brand"] == (1, 0, 1, 5) and profile["user_id"] == (0, 0, 2, 5)
