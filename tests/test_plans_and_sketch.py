@@ -152,7 +152,8 @@ def test_bootstrap_interval_is_deterministic_and_brackets_the_mean(spark):
 
 
 def test_bootstrap_of_a_single_rate(spark):
-    cells = spark.createDataFrame([("0-20", 0.25), ("21-50", 0.1), ("21-50", 0.3)], "price_range string, conversion_rate double")
+    rates = [("0-20", "a", 0.25), ("21-50", "a", 0.1), ("21-50", "b", 0.3)]
+    cells = spark.createDataFrame(rates, "price_range string, top_level_category string, conversion_rate double")
     rows = {r.price_range: r for r in reports.price_band_trend_bootstrap(cells, resamples=500).collect()}
     assert rows["0-20"].ci_lower == rows["0-20"].ci_upper == 0.25
     assert 0.1 <= rows["21-50"].ci_lower < rows["21-50"].ci_upper <= 0.3
