@@ -53,18 +53,20 @@ def with_band_keys(events: DataFrame) -> DataFrame:
 # Category conversion -----------------------------------------------------
 
 
-def category_conversion(events: DataFrame) -> DataFrame:
-    """Purchases per view for each full category code, highest first.
+def category_rates(events: DataFrame) -> DataFrame:
+    """Purchases per view for each full category code, in no particular order.
 
     Events of any type make a category present. The rate is NULL without
-    views (sorted last) and can exceed 1; ties go to the smaller code.
+    views and can exceed 1.
     """
     require_columns(events, ["category_code", "event_type"])
     counts = funnel_counts(events, ["category_code"], [PURCHASE, VIEW])
-    result = counts.select(
-        "category_code", "purchases", "views", ratio("purchases", "views").alias("conversion_rate")
-    )
-    return sort_by_metric(result, "conversion_rate", ["category_code"])
+    return counts.select("category_code", "purchases", "views", ratio("purchases", "views").alias("conversion_rate"))
+
+
+def category_conversion(events: DataFrame) -> DataFrame:
+    """:func:`category_rates`, highest first; missing rates last, ties by the smaller code."""
+    return sort_by_metric(category_rates(events), "conversion_rate", ["category_code"])
 
 
 def category_purchase_share(events: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from storefunnel.operators import quality
 from storefunnel.plans.foreign import foreign_events_path
 from storefunnel.plans.funnel_reports import store_events
-from storefunnel.schema import ANALYSIS_COLUMNS, require_columns
 from storefunnel.sources.events import table_path
 
 
@@ -26,8 +25,3 @@ def event_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "foreign_clean_events": spark.read.parquet(foreign_events_path(data_dir)),
     }
     return quality.event_schema_check(spark, tables)
-
-
-def require_analysis_columns(df: DataFrame) -> DataFrame:
-    """Stop with an error naming the first column the analyses need that ``df`` lacks."""
-    return require_columns(df, ANALYSIS_COLUMNS)

@@ -69,6 +69,6 @@ def export_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category conversion of this cleaning beside that of the other engine."""
-    local = funnel_reports.category_conversion(spark, data_dir)
-    cloud = category_conversion_cloud(spark, data_dir)
+    local = analyses.category_rates(funnel_reports.clean_events(spark, data_dir))
+    cloud = analyses.category_rates(read_foreign(spark, foreign_events_path(data_dir), ["event_type", "category_code"]))
     return analyses.conversion_reconciliation(local, cloud)

@@ -46,7 +46,7 @@ def category_conversion_preview(spark: SparkSession, data_dir: str) -> DataFrame
 
 def category_conversion_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_series(
-        category_conversion(spark, data_dir), None, "category_code", "conversion_rate", "Conversion Rate"
+        analyses.category_rates(clean_events(spark, data_dir)), None, "category_code", "conversion_rate", "Conversion Rate"
     )
 
 
