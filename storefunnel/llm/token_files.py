@@ -21,11 +21,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from storefunnel.llm.part_tokens import PartTokens
 from storefunnel.llm.tables import saved
@@ -41,6 +43,10 @@ HAS_CHECKSUMS = 0x80
 MARKS = np.zeros(256, dtype=bool)
 MARKS[list(b"!#$%&*,.:;?|")] = True
 
+# Stands between parts that are encoded together; parts that have it themselves are encoded alone.
+BORDER = "|"
+PACKED = 64
+
 
 def word_parts(texts: Texts) -> Words:
     """Words, divided again where a letter or digit meets one of the marks ``!#$%&*,.:;?|``."""
@@ -57,25 +63,47 @@ def word_parts(texts: Texts) -> Words:
 
 
 @functools.lru_cache(maxsize=1)
-def tokenizer_parts(definition: str) -> PartTokens:
-    """Ids by a tokenizer (its JSON text), without special tokens around the text.
+def tokenizer_parts(definition: str) -> tuple[Tokenizer, PartTokens]:
+    """A tokenizer by its JSON text, and the ids it gives texts without special tokens in or around them.
 
-    It must drop white space, tell letters from marks, and turn text into lower
-    case. Then a text's ids are those of its words and marks one after another.
+    It must drop white space, tell letters from marks, turn text into lower
+    case and have an id for :data:`BORDER`. Then a text's ids are those of its words and marks one after another.
     A worker keeps what it has encoded for its next tasks.
     """
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(definition)
+    (border,) = tokenizer.encode(BORDER, add_special_tokens=False).ids
 
     def encode(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data = texts.data.tobytes()
         parts = [data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        found = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        return np.fromiter((x for ids in found for x in ids), dtype=np.int64, count=lengths.sum()), lengths
-
-    return PartTokens(word_parts, encode)
+        apart = [i for i, part in enumerate(parts) if BORDER in part]
+        own = [tokenizer.encode(parts[i], add_special_tokens=False).ids for i in apart]
+        for i in apart:
+            parts[i] = ""
+        # Many parts to a text cost the tokenizer less than a text for each.
+        packs = [f" {BORDER} ".join([*parts[i : i + PACKED], ""]) for i in range(0, len(parts), PACKED)]
+        found = tokenizer.encode_batch_fast(packs, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype=np.int64) for e in found])
+        borders = np.flatnonzero(ids == border)
+        ids, lengths = np.delete(ids, borders), np.diff(borders, prepend=-1) - 1
+        if apart:
+            own_lengths = np.array([len(x) for x in own])
+            ids = np.insert(ids, np.repeat(np.cumsum(lengths)[apart], own_lengths), np.concatenate(own).astype(np.int64))
+            lengths[apart] = own_lengths
+        return ids, lengths
+
+    return tokenizer, PartTokens(word_parts, encode)
+
+
+def text_ids(column: pa.Array, definition: str) -> Iterator[np.ndarray]:
+    """Each text's ids; a text that spells out a special token is encoded as a whole, since that token has its own id."""
+    tokenizer, parts = tokenizer_parts(definition)
+    ids, ends = parts(lower_ascii(texts_of(column)))
+    special = np.zeros(len(column), dtype=bool)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        special |= pc.match_substring(column, token.content).fill_null(False).to_numpy(zero_copy_only=False)
+    for k in range(len(column)):
+        yield np.array(tokenizer.encode(column[k].as_py(), add_special_tokens=False).ids) if special[k] else ids[ends[k] : ends[k + 1]]
 
 
 class TokenFileWriter:
@@ -157,15 +185,14 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     folder = folder or run_path(docs.sparkSession, "llm", "tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, writer, n_ids = tokenizer_parts(definition), None, 0
+        writer, n_ids = None, 0
         for batch in chunks(batches):
             if writer is None:
                 uri = f"{folder}/{uuid.uuid4().hex}.zst"
                 writer = TokenFileWriter(uri)
-            ids, ends = encode(lower_ascii(texts_of(batch.column("text"))))
-            for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                writer.add(doc_id, np.append(ids[ends[k] : ends[k + 1]], np.uint32(end_id)))
-            n_ids += len(ids) + batch.num_rows
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), text_ids(batch.column("text"), definition)):
+                writer.add(doc_id, np.append(ids, end_id))
+                n_ids += len(ids) + 1
         if writer:
             writer.close()
             yield pa.record_batch({"uri": [uri], "first_id": pa.array(writer.doc_ids[:1], pa.int64()), "n_ids": [n_ids]})

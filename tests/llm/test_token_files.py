@@ -19,9 +19,10 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_files_equal_whole_text_encoding(spark, documents):
     rng = random.Random(1)
-    parts = ["The", "don't", "naïve,", "\n", "  ", "\t", "日本語", "3.14", " ", "ΟΔΟΣ", "é", "<|x|>", "🙂🙂", "İ", "a-b", "\x0b"]
+    parts = ["The", "don't", "naïve,", "\n", "  ", "\t", "日本語", "3.14", " ", "ΟΔΟΣ", "é", "<|x|>", "🙂🙂", "İ", "a-b", "\x0b", "|", "a|b||"]
     rows = [(i * 7 - 300, " ".join(rng.choices(parts, k=rng.randrange(30)))) for i in rng.sample(range(200), 200)]
     rows += [(5000, None), (5001, ""), (5002, "word " * 50_000), (5003, "x" * 30_000)]
+    rows += [(5004, "the end<|endoftext|>of one | text"), (5005, "<|ENDOFTEXT|> is no token")]
     with open(PATH) as f:
         definition = f.read()
     files = write_token_files(documents(rows).repartition(5), definition, end_id=1)
