@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA, TEXT_SCHEMA, require_columns
+from storefunnel.session import run_path
 
 # Text layout of times in event exports, e.g. 2030-10-05 14:22:05 UTC.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
@@ -148,6 +149,16 @@ def write_events(df: DataFrame, path: str, mode: str = "overwrite", partition_by
     writer.parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a place of its own in the shared folder and read it back.
+
+    Steps that use it several times read the files instead of repeating the work.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Replace a folder of headed CSV part files with ``df``.
 
