@@ -246,10 +246,7 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     """Signed abandonment per top-level category with any funnel event; 0 without carts."""
     require_columns(events, ["category_code", "event_type"])
     known = only_events(events.where(F.col("category_code").isNotNull()), (VIEW, CART, PURCHASE))
-    counts = funnel_counts(
-        known.select(top_level_category("category_code").alias("top_level_category"), "event_type"),
-        ["top_level_category"],
-    )
+    counts = funnel_counts(known.withColumn("top_level_category", top_level_category("category_code")), ["top_level_category"])
     return counts.select(
         "top_level_category",
         "views",
@@ -292,9 +289,7 @@ def top_brands(events: DataFrame, k: int = 20) -> DataFrame:
 def brand_category_engagement(events: DataFrame) -> DataFrame:
     """Views plus purchases per brand and top-level category, over those two event types only."""
     require_columns(events, ["brand", "category_code", "event_type"])
-    keyed = only_events(events, (VIEW, PURCHASE)).select(
-        "brand", top_level_category("category_code").alias("top_level_category"), "event_type"
-    )
+    keyed = only_events(events, (VIEW, PURCHASE)).withColumn("top_level_category", top_level_category("category_code"))
     counts = funnel_counts(keyed, ["brand", "top_level_category"], (VIEW, PURCHASE))
     return counts.select(
         "brand",

@@ -14,13 +14,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefunnel.functions.expressions import label_count, share_pct, top_level_category
+from storefunnel.functions.expressions import label_count, price_range, share_pct, top_level_category
 from storefunnel.schema import FUNNEL_LABELS, require_columns
 
 # Count column names for the funnel labels.
 COUNT_NAMES: Mapping[str, str] = {"view": "views", "cart": "carts", "purchase": "purchases"}
 
 
+# In tables of :func:`summed_events`, the number of events that a row stands for.
+EVENT_ROWS = "event_rows"
+
+
 def count_name(label: str) -> str:
     return COUNT_NAMES.get(label, f"{label}_count")
 
@@ -35,16 +39,33 @@ def funnel_counts(
     """One row per group of ``keys`` with a count for each label (0, never NULL).
 
     ``names`` renames the counts (defaults: ``views``, ``carts``, ``purchases``);
-    ``total`` adds a count of all rows of the group under that name.
+    ``total`` adds a count of all rows of the group under that name. In a
+    table of :func:`summed_events`, each row counts as the events it stands for.
     """
     require_columns(df, ["event_type"])
     names = list(names) if names else [count_name(x) for x in labels]
-    aggs = [label_count(label).alias(name) for label, name in zip(labels, names)]
+    if EVENT_ROWS in df.columns:
+        counts = [F.coalesce(F.sum(F.when(F.col("event_type") == label, F.col(EVENT_ROWS))), F.lit(0)) for label in labels]
+        rows = F.sum(EVENT_ROWS)
+    else:
+        counts, rows = [label_count(label) for label in labels], F.count(F.lit(1))
+    aggs = [count.alias(name) for count, name in zip(counts, names)]
     if total:
-        aggs.append(F.count(F.lit(1)).alias(total))
+        aggs.append(rows.alias(total))
     return df.groupBy(*keys).agg(*aggs)
 
 
+def summed_events(events: DataFrame) -> DataFrame:
+    """Cleaned events summed up by category code, brand, event type and price band, to count many reports from.
+
+    The catalog bounds the size of the result, however many events there are.
+    ``price`` is the lowest in the row's band, so that it falls into the same band again.
+    """
+    band = price_range("price").alias("band")
+    summed = events.groupBy("category_code", "brand", "event_type", band).agg(F.min("price").alias("price"), F.count("*").alias(EVENT_ROWS))
+    return summed.drop("band")
+
+
 def event_share(df: DataFrame, keys: Sequence[str], label: str, name: str = "share_pct") -> DataFrame:
     """Percentage of each group's rows (of every event type) that carry ``label``."""
     counts = funnel_counts(df, keys, [label], ["hits"], total="rows")
@@ -148,9 +169,7 @@ def category_event_grid(events: DataFrame, labels: Sequence[str] = FUNNEL_LABELS
     require_columns(events, ["category_code", "event_type"])
     names = [f"n_{i}" for i in range(len(labels))]
     wide = funnel_counts(
-        events.where(F.col("category_code").isNotNull()).select(
-            top_level_category("category_code").alias("top_level_category"), "event_type"
-        ),
+        events.where(F.col("category_code").isNotNull()).withColumn("top_level_category", top_level_category("category_code")),
         ["top_level_category"],
         labels,
         names,

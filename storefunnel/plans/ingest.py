@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from storefunnel.functions.expressions import utc_date
 from storefunnel.operators import analyses
 from storefunnel.operators.cleaning import clean_events
-from storefunnel.operators.funnel import category_event_grid
+from storefunnel.operators.funnel import category_event_grid, summed_events
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from storefunnel.session import run_path
 from storefunnel.sources.events import read_event_text, read_events, read_events_csv, table_path, write_events
@@ -195,7 +195,7 @@ def text_to_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Publishing ----------------------------------------------------------------
 
-# Reports published from one cleaning, each a function of the cleaned events.
+# Reports published from one cleaning, each a function of the cleaned events or their sums.
 PUBLISHED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "category_conversion": analyses.category_conversion,
     "category_purchase_share": analyses.category_purchase_share,
@@ -212,22 +212,23 @@ PUBLISHED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def publish_funnel_reports_to(
     spark: SparkSession, source: str, target: str, parallel_jobs: int = 4
 ) -> DataFrame:
-    """Clean raw events once, write the cleaned table, then write every report from it.
-
-    Each report reads the written cleaned table (only the columns it needs),
-    so the deduplicating shuffle happens once however many reports there are.
-    The report jobs are small next to the cleaning and are submitted
-    ``parallel_jobs`` at a time, so their stages share the executors instead
-    of queueing one after another. Returns a manifest: one row per report with
-    the rows written.
+    """Clean raw events once, write the cleaned table, then write every report from its counts.
+
+    The cleaned table is read once, to count its events by everything that the
+    reports group by. Each report adds up that small table, and the reports are
+    submitted ``parallel_jobs`` at a time, so their stages share the executors
+    instead of queueing one after another. Returns a manifest: one row per
+    report with the rows written.
     """
     cleaned_path = f"{target}/clean_events"
     write_events(clean_events(read_events(spark, source, RAW_SCHEMA)), cleaned_path)
-    cleaned = read_events(spark, cleaned_path, CLEAN_SCHEMA)
+    summed = summed_events(read_events(spark, cleaned_path, CLEAN_SCHEMA))
+    write_events(summed, f"{target}/event_counts")
+    summed = spark.read.schema(summed.schema).parquet(f"{target}/event_counts")
 
     def publish(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> str:
         name, report = item
-        write_events(report(cleaned), f"{target}/reports/{name}")
+        write_events(report(summed), f"{target}/reports/{name}")
         return name
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
