@@ -22,7 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from storefunnel.plans import checks, foreign, funnel_reports, ingest, streams
-from storefunnel.session import build_session, sized_conf
+from storefunnel.session import build_session, fit_to_input
 from storefunnel.sources.events import write_events, write_report
 
 PLAN_MODULES = (funnel_reports, checks, foreign, ingest, streams)
@@ -67,9 +67,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     spark = spark or build_session()
     if args.input_bytes:
-        cores = args.cores or spark.sparkContext.defaultParallelism
-        for key, value in sized_conf(args.input_bytes, cores).items():
-            spark.conf.set(key, value)
+        fit_to_input(spark, args.input_bytes, args.cores)
     if args.command == "report":
         if args.name not in available:
             parser.error(f"unknown report {args.name!r}; see 'list'")

@@ -34,14 +34,28 @@ def build_session(
     master: str | None = None,
     app_name: str = "storefunnel",
     conf: dict[str, str] | None = None,
+    input_bytes: int | None = None,
+    cores: int | None = None,
 ) -> SparkSession:
-    """Get or create a session with :data:`DEFAULT_CONF` plus ``conf``."""
+    """Get or create a session with :data:`DEFAULT_CONF` plus ``conf``.
+
+    With ``input_bytes``, shuffles and splits are sized to it by :func:`fit_to_input`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if input_bytes:
+        fit_to_input(spark, input_bytes, cores)
+    return spark
+
+
+def fit_to_input(spark: SparkSession, input_bytes: int, cores: int | None = None) -> None:
+    """Apply :func:`sized_conf` to a session; ``cores`` defaults to Spark's own parallelism."""
+    for key, value in sized_conf(input_bytes, cores or spark.sparkContext.defaultParallelism).items():
+        spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
