@@ -1,16 +1,15 @@
 """Lines that a document repeats from an earlier document are deleted, block by block.
 
-Documents are compared only where they share a line of some length:
-
-* a rare line pairs all the documents that have it;
-* a frequent line pairs each of them with the first document that has it, so
-  the pairs grow with the documents and not with their square, and no
-  repeated line is left out.
-
-The lines of each pair are aligned by patience diff: lines that occur once in
-both documents and stand in the same order are the anchors, and equal lines
-next to them join in. Common blocks go from the later document, the one with
-the larger ``doc_id``; the first copy of every line stays somewhere.
+A common block is a run of lines that two documents share, with at least one
+line of some length. It goes from the later document, the one with the larger
+``doc_id``, wherever it stands there and however often; the first copy of every
+line stays somewhere.
+
+No two documents are compared. A line is in a common block exactly when the
+lines from it to the nearest long one, on either side, are. So each line
+stands for at most two such runs, and what counts is whether an earlier
+document has the same run: the work grows with the lines, however many
+documents share them.
 """
 
 from __future__ import annotations
@@ -25,12 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefunnel.llm.tables import saved
-from storefunnel.llm.words import chunks, lines_of, texts_of, words_of
+from storefunnel.llm.words import Texts, chunks, lines_of, texts_of, words_of
 
-# Lines with fewer words neither pair documents nor make a common block on their own.
+# Lines with fewer words make no common block on their own.
 MIN_WORDS = 5
-# A line in at most this many documents is rare.
-RARE = 5
 
 
 def aligned_lines(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
@@ -67,25 +64,10 @@ def aligned_lines(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def repeated_lines(earlier: Sequence[int], later: Sequence[int], telling: set[int]) -> list[int]:
-    """Positions in ``later`` of the common blocks that have at least one line of ``telling``."""
-    result: list[int] = []
-    block: list[int] = []
-    previous = None
-    for i, j in [*aligned_lines(earlier, later), (-9, -9)]:
-        if previous != (i - 1, j - 1):
-            if any(later[k] in telling for k in block):
-                result += block
-            block = []
-        block.append(j)
-        previous = (i, j)
-    return result
-
+def line_runs(docs: DataFrame) -> DataFrame:
+    """``run``, a hash of the lines from line ``at`` (from 0) to the nearest long one, before or after it, and ``doc_id``.
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the hashes of all lines, and the distinct hashes of those with enough words.
-
-    White space around a line does not count. Blank lines hash to 0.
+    White space around a line does not count.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,52 +76,33 @@ def document_lines(docs: DataFrame) -> DataFrame:
             words, lines = words_of(texts), lines_of(texts)
             begin, end = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
             some = end > begin
-            hashes = np.zeros(len(begin), dtype=np.int64)
-            hashes[some] = texts.span_hashes(words.starts[begin[some]], words.ends[end[some] - 1]).view(np.int64)
-            long = end - begin >= MIN_WORDS
-            kept = np.concatenate([[0], np.cumsum(long)])[lines.first]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "lines": pa.ListArray.from_arrays(pa.array(lines.first, pa.int32()), pa.array(hashes)),
-                    "telling": pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(hashes[long])),
-                }
-            )
+            hashes = np.zeros(len(begin), dtype=np.uint64)
+            hashes[some] = texts.span_hashes(words.starts[begin[some]], words.ends[end[some] - 1])
+            text, line = lines.text_index(), np.arange(len(begin))
+            long = np.flatnonzero(end - begin >= MIN_WORDS)
+            bounds = np.concatenate([[-1], long, [len(line)]])
+            after = bounds[np.searchsorted(long, line) + 1]
+            before = bounds[np.searchsorted(long, line, side="right")]
+            down = np.flatnonzero(after < lines.first[text + 1])
+            up = np.flatnonzero((before >= lines.first[text]) & (before < line))
+            at = np.concatenate([down, up])
+            # The hashes of a text's lines are hashed in turn, as its letters are.
+            runs = Texts(hashes, lines.first).span_hashes(np.concatenate([down, before[up]]), np.concatenate([after[down], up]) + 1)
+            places = pa.array(at - lines.first[text[at]], pa.int32())
+            yield pa.record_batch([pa.array(runs.view(np.int64)), batch.column("doc_id").take(pa.array(text[at])), places], ["run", "doc_id", "at"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    found = found.mapInArrow(run, f"doc_id {kind}, lines array<bigint>, telling array<bigint>")
-    return found.withColumn("telling", F.array_distinct("telling"))
-
-
-def overlapping_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs ``earlier``, ``later`` of documents to align."""
-    held = lines.select("doc_id", F.explode("telling").alias("line"))
-    holders = held.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("earlier")).where("n > 1")
-    repeated = saved(held.join(saved(holders, "repeated_lines"), "line"), "line_holders")
-    to_first = repeated.where("doc_id > earlier").select("earlier", F.col("doc_id").alias("later"))
-    rare = repeated.where(F.col("n") <= RARE)
-    between = rare.select("line", F.col("doc_id").alias("other")).join(rare.select("line", F.col("doc_id").alias("later")), "line")
-    return to_first.union(between.where("other < later").select("other", "later")).distinct()
+    return found.mapInArrow(run, f"run bigint, doc_id {kind}, at int")
 
 
 def lines_to_delete(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the positions (from 0) of the lines that the document repeats from earlier ones."""
-    lines = saved(document_lines(docs), "lines")
-    pairs = saved(overlapping_pairs(lines), "overlapping_documents")
-    own = pairs.join(lines.select(F.col("doc_id").alias("later"), F.col("lines").alias("own"), "telling"), "later")
-    own = saved(own, "later_documents")
-    both = own.join(lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("other")), "earlier")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = (batch.column(name).to_pylist() for name in ("other", "own", "telling"))
-            found = [repeated_lines(other, own, set(telling)) for other, own, telling in zip(*columns)]
-            yield pa.record_batch({"doc_id": batch.column("later"), "delete": pa.array(found, pa.list_(pa.int32()))})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = both.select("later", "other", "own", "telling").mapInArrow(run, f"doc_id {kind}, delete array<int>")
-    return found.where(F.size("delete") > 0).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("delete"))).alias("delete"))
+    runs = saved(line_runs(docs), "line_runs")
+    holders = runs.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    repeated = saved(holders.where("earliest < latest").select("run", "earliest"), "repeated_runs")
+    found = runs.join(repeated, "run").where("doc_id > earliest")
+    return found.groupBy("doc_id").agg(F.collect_set("at").alias("delete"))
 
 
 def delete_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFrame:

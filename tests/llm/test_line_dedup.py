@@ -64,3 +64,24 @@ def test_columns_and_odd_tables(documents):
     assert found.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text, r._n) for r in found.collect()) == [(0, line(1), 0), (1, line(1), 0), (2, "", 1), (2, "", 1)]
     assert delete_repeated_lines(documents([])).count() == 0
+
+
+def test_every_common_block_goes_wherever_it_stands(documents):
+    rng = random.Random(3)  # made-up lines; two of three are long
+    lines = ["", "a", "b", *map(line, range(6))]
+    rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 9)))) for i in range(80)]
+    expected, earlier = {}, set()
+    for i, text in rows:
+        own = text.split("\n")
+        blocks = [(j, k) for j in range(len(own)) for k in range(j + 1, len(own) + 1) if any(len(x) > 1 for x in own[j:k])]
+        gone = {at for j, k in blocks if tuple(own[j:k]) in earlier for at in range(j, k)}
+        expected[i] = "\n".join(x for at, x in enumerate(own) if at not in gone)
+        earlier |= {tuple(own[j:k]) for j, k in blocks}
+    assert clean(documents, rows) == expected
+
+
+def test_frequent_lines_go_when_doubled_or_moved(documents):
+    rows = [(i, f"{line(1)}\n{line(2)}\nonly document {i} says these six words") for i in range(8)]
+    rows += [(10, f"{line(1)}\ndoubled\n{line(1)}"), (11, f"{line(2)}\nmoved\n{line(1)}")]
+    found = clean(documents, rows)
+    assert found[10] == "doubled" and found[11] == "moved"
