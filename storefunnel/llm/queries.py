@@ -10,12 +10,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefunnel.llm import (
     decontamination,
     language,
     line_dedup,
+    mixing,
     near_duplicates,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sentencepiece,
@@ -93,3 +96,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels outside the held-out fold."""
     docs = table(spark, data_dir, "documents")
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, data_dir, "labels")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes of every document; sources weigh 5, 2 and 1 in turn."""
+    docs = table(spark, data_dir, "documents")
+    return mixing.mix_sources(docs, mixing.repeating_weights(docs))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of every document, its longest run, and checksums of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    # The longest run; of equally long ones the first, then the one with the shortest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed", longest.alias("longest")).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

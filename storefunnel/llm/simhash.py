@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from storefunnel.llm.words import Texts, Words, lower_ascii, texts_of, words_of
+from storefunnel.llm.words import lower_ascii, single_spaced, texts_of, words_of
 
 SEED = 42
 
@@ -14,21 +14,6 @@ SEED = 42
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
-def _single_spaced(texts: Texts, words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """All words in one buffer, one space after each, and where each word starts and ends there."""
-    lengths = words.ends - words.starts
-    ends = np.cumsum(lengths + 1) - 1
-    starts = ends - lengths
-    inside = np.ones(int(ends[-1]) + 1 if len(ends) else 0, dtype=bool)
-    inside[ends] = False
-    buffer = np.full(len(inside), 32, dtype=np.uint8)
-    edges = np.zeros(len(texts.data) + 1, dtype=np.int8)
-    edges[words.starts] += 1
-    edges[words.ends] -= 1
-    buffer[inside] = texts.data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
-    return buffer.tobytes(), starts, ends
-
-
 def fingerprints(column: pa.Array, shingle_words: int = 4) -> np.ndarray:
     """The 64-bit SimHash of each text, as unsigned integers.
 
@@ -39,7 +24,7 @@ def fingerprints(column: pa.Array, shingle_words: int = 4) -> np.ndarray:
     """
     texts = lower_ascii(texts_of(column))
     words = words_of(texts)
-    buffer, starts, ends = _single_spaced(texts, words)
+    buffer, starts, ends = single_spaced(texts, words)
     counts = words.counts()
     size = np.minimum(shingle_words, counts)
     shingles = np.where(counts > 0, counts - size + 1, 0)

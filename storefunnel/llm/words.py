@@ -136,6 +136,21 @@ def lines_of(texts: Texts) -> Words:
     return Words(starts, ends, first)
 
 
+def single_spaced(texts: Texts, words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All words in one buffer, one space after each, and where each word starts and ends there."""
+    lengths = words.ends - words.starts
+    ends = np.cumsum(lengths + 1) - 1
+    starts = ends - lengths
+    inside = np.ones(int(ends[-1]) + 1 if len(ends) else 0, dtype=bool)
+    inside[ends] = False
+    buffer = np.full(len(inside), 32, dtype=np.uint8)
+    edges = np.zeros(len(texts.data) + 1, dtype=np.int8)
+    edges[words.starts] += 1
+    edges[words.ends] -= 1
+    buffer[inside] = texts.data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+    return buffer.tobytes(), starts, ends
+
+
 def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of each text's values, where text ``d`` has ``values[first[d]:first[d + 1]]``."""
     sums = np.zeros((len(values) + 1, *values.shape[1:]), dtype=np.result_type(values.dtype, np.int64))
