@@ -1,22 +1,26 @@
-"""Lines that a document repeats from an earlier document are deleted, block by block.
+"""Lines that a document repeats from earlier documents are deleted, block by block.
 
 A common block is a run of lines that two documents share, with at least one
 line of some length. It goes from the later document, the one with the larger
 ``doc_id``, wherever it stands there and however often; the first copy of every
 line stays somewhere.
 
-No two documents are compared. A line is in a common block exactly when the
-lines from it to the nearest long one, on either side, are. So each line
-stands for at most two such runs, and what counts is whether an earlier
-document has the same run: the work grows with the lines, however many
-documents share them.
+1. A line is in a common block exactly when the lines from it to the nearest
+   long one, on either side, are. So each line stands for at most two such runs,
+   and their hashes find the documents that overlap.
+2. A later document is paired with the first holder of each of its runs. These
+   few documents together hold all that it repeats, so the work grows with the
+   lines, however many documents share them.
+3. Each pair is aligned by patience diff, again and again until no shared line
+   is left over, as blocks may have moved or stand there twice.
+4. The aligned blocks are deleted by position.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,38 +34,35 @@ from storefunnel.llm.words import Texts, chunks, lines_of, texts_of, words_of
 MIN_WORDS = 5
 
 
-def aligned_lines(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Patience diff: pairs of positions of equal lines, ascending in both documents."""
-    pairs, todo = [], [(0, len(a), 0, len(b))]
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            pairs.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            pairs.append((a1, b1))
-        if a0 == a1 or b0 == b1:
-            continue
-        in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        where = {line: i for i, line in enumerate(a[a0:a1], a0) if in_a[line] == 1 == in_b[line]}
-        common = [(where[line], j) for j, line in enumerate(b[b0:b1], b0) if line in where]
-        # The longest run of anchors that ascends in both documents.
-        tops: list[int] = []
-        ends: list[int] = []
-        before: list[int] = []
-        for k, (i, _) in enumerate(common):
-            at = bisect_left(tops, i)
-            before.append(ends[at - 1] if at else -1)
-            tops[at : at + 1], ends[at : at + 1] = [i], [k]
-        k, last_a, last_b = (ends[-1] if ends else -1), a1, b1
-        while k >= 0:
-            i, j = common[k]
-            todo.append((i, last_a, j, last_b))
-            last_a, last_b, k = i, j, before[k]
-        if ends:
-            todo.append((a0, last_a, b0, last_b))
-    return sorted(pairs)
+def alignments(shared: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """Patience diff of two documents, repeated until no shared line is left over.
+
+    ``shared`` has a line of the later document, ascending, and where the
+    earlier one has it. The lines are dealt into piles as in patience sorting,
+    each on the pile with the nearest place before its own. A pile ascends in
+    both documents, so it is one alignment; there are no more piles than needed.
+    """
+    piles: list[list[tuple[int, int]]] = []
+    tops: list[int] = []  # the last place of each pile, negated so that new piles go to the end
+    for line, place in shared:
+        k = bisect_left(tops, 1 - place)
+        if k == len(tops):
+            piles.append([])
+            tops.append(0)
+        piles[k].append((line, place))
+        tops[k] = -place
+    return piles
+
+
+def blocks_of(pile: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """First line, its place in the earlier document, and number of lines of each aligned block."""
+    start, place, n = pile[0][0], pile[0][1], 0
+    for line, other in pile:
+        if (line, other) != (start + n, place + n):
+            yield start, place, n
+            start, place, n = line, other, 0
+        n += 1
+    yield start, place, n
 
 
 def line_runs(docs: DataFrame) -> DataFrame:
@@ -96,13 +97,62 @@ def line_runs(docs: DataFrame) -> DataFrame:
     return found.mapInArrow(run, f"run bigint, doc_id {kind}, at int")
 
 
-def lines_to_delete(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the positions (from 0) of the lines that the document repeats from earlier ones."""
+def common_blocks(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``blocks`` of lines that it has in common with earlier documents, for documents with any.
+
+    A block has ``first_line`` and ``n_lines`` in the document, and
+    ``source_id`` and ``source_line``, where the earlier one has it. Lines
+    count from 0. Blocks of different sources can overlap.
+    """
     runs = saved(line_runs(docs), "line_runs")
-    holders = runs.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    repeated = saved(holders.where("earliest < latest").select("run", "earliest"), "repeated_runs")
-    found = runs.join(repeated, "run").where("doc_id > earliest")
-    return found.groupBy("doc_id").agg(F.collect_set("at").alias("delete"))
+    holders = runs.groupBy("run").agg(F.min("doc_id").alias("source_id"), F.min_by("at", "doc_id").alias("place"), F.max("doc_id").alias("latest"))
+    repeated = saved(holders.where("source_id < latest").select("run", "source_id", "place"), "repeated_runs")
+    found = runs.join(repeated, "run").where("doc_id > source_id")
+    overlaps = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("source_id", "at", "place"))).alias("shared"))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shared")
+            sources, at, places = lists.flatten().flatten()
+            at, places = at.to_pylist(), places.to_pylist()
+            codes = sources.dictionary_encode().indices.to_pylist()
+            rows, first, size = [], 0, [0]
+            for n in lists.value_lengths().to_pylist():
+                for _, pair in groupby(range(first, first + n), codes.__getitem__):
+                    pair = list(pair)
+                    for pile in alignments([(at[k], places[k]) for k in pair]):
+                        rows += [(pair[0], *block) for block in blocks_of(pile)]
+                first += n
+                size.append(len(rows))
+            source, line, place, n_lines = zip(*rows)
+            fields = [sources.take(pa.array(source)), *(pa.array(x, pa.int32()) for x in (place, line, n_lines))]
+            blocks = pa.StructArray.from_arrays(fields, ["source_id", "source_line", "first_line", "n_lines"])
+            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(size, pa.int32()), blocks)], ["doc_id", "blocks"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    block = f"struct<source_id: {kind}, source_line: int, first_line: int, n_lines: int>"
+    return overlaps.mapInArrow(align, f"doc_id {kind}, blocks array<{block}>")
+
+
+def lines_to_delete(blocks: DataFrame) -> DataFrame:
+    """``doc_id`` and ``gone``, which says for each line up to the last common one whether a block holds it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("blocks")
+            _, _, line, n_lines = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            ends = np.zeros(len(lists), dtype=np.int64)
+            np.maximum.at(ends, row, line + n_lines)
+            first = np.concatenate([[0], np.cumsum(ends + 1)])
+            held = np.zeros(first[-1], dtype=np.int64)
+            np.add.at(held, first[row] + line, 1)
+            np.add.at(held, first[row] + line + n_lines, -1)
+            gone = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.cumsum(held) > 0))
+            yield pa.record_batch([batch.column("doc_id"), gone], ["doc_id", "gone"])
+
+    kind = blocks.schema["doc_id"].dataType.simpleString()
+    return blocks.mapInArrow(run, f"doc_id {kind}, gone array<boolean>")
 
 
 def delete_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFrame:
@@ -113,12 +163,14 @@ def delete_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFram
     with a missing ``doc_id`` or text stay as they are; equal rows count as
     one document, and lines repeated within a document stay.
     """
-    deletions = saved(lines_to_delete(docs), "deleted_lines")
+    deletions = saved(lines_to_delete(common_blocks(docs)), "deleted_lines")
     # As many documents may lose lines as there are documents, so this side is never broadcast.
-    deletions = deletions.select(F.col("doc_id").alias("_repeats_id"), F.col("delete").alias("_repeats")).hint("merge")
-    joined = docs.join(deletions, F.col("doc_id") == F.col("_repeats_id"), "left")
-    gone = F.coalesce(F.col("_repeats"), F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(gone, i)), "\n")
-    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept).alias("text")
-    columns = [text if c == "text" else docs[c] for c in docs.columns if c != count]
-    return joined.select(*columns, *([F.size(gone).cast("bigint").alias(count)] if count else []))
+    deletions = deletions.withColumnRenamed("doc_id", "id").hint("merge")
+    # The document's columns travel together, so that no name of theirs meets one of ours.
+    joined = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("doc")).join(deletions, "id", "left")
+    lines = F.split("doc.text", "\n", -1)
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get("gone", i), F.lit(False))), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept).alias("text")
+    n_gone = F.coalesce(F.size(F.filter("gone", lambda g: g)), F.lit(0)).cast("bigint")
+    columns = [text if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != count]
+    return joined.select(*columns, *([n_gone.alias(count)] if count else []))

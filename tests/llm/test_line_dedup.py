@@ -3,22 +3,47 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
-from storefunnel.llm.line_dedup import aligned_lines, delete_repeated_lines
+from storefunnel.llm.line_dedup import alignments, common_blocks, delete_repeated_lines
 
 
-def test_alignment_is_common_and_ascending():
+def test_alignments_ascend_and_leave_no_line_over():
     rng = random.Random(0)
     for _ in range(300):
-        a = [rng.randrange(30) for _ in range(rng.randrange(25))]
-        b = [x for x in a if rng.random() < 0.7] + [rng.randrange(30) for _ in range(rng.randrange(8))]
-        pairs = aligned_lines(a, b)
-        assert all(a[i] == b[j] for i, j in pairs)
-        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
-    assert aligned_lines("abcdefg", "xbcdyfg") == [(1, 1), (2, 2), (3, 3), (5, 5), (6, 6)]
-    assert aligned_lines("abc", "cab") == [(0, 1), (1, 2)]
+        shared = [(i, rng.randrange(12)) for i in sorted(rng.sample(range(40), rng.randrange(25)))]
+        piles = alignments(shared)
+        assert sorted(p for pile in piles for p in pile) == shared
+        assert all(i < k and j < m for pile in piles for (i, j), (k, m) in zip(pile, pile[1:]))
+        # No alignment can hold two lines that do not ascend, so the longest such chain tells how many are needed.
+        longest: list[int] = []
+        for k, (_, place) in enumerate(shared):
+            longest.append(1 + max((longest[i] for i in range(k) if shared[i][1] >= place), default=0))
+        assert len(piles) == max(longest, default=0)
+    assert alignments([(0, 3), (1, 4), (2, 0), (3, 5), (4, 1)]) == [[(0, 3), (1, 4), (3, 5)], [(2, 0), (4, 1)]]
+
+
+def test_blocks_name_their_source(documents):
+    rows = [(1, "\n".join([line(1), "", line(2), "end"])), (2, "\n".join([line(9), line(3)])), (5, "\n".join(["x", line(3), line(1), "", line(2), line(1)]))]
+    (found,) = common_blocks(documents(rows)).collect()
+    blocks = sorted((b.source_id, b.source_line, b.first_line, b.n_lines) for b in found.blocks)
+    assert found.doc_id == 5
+    assert blocks == [(1, 0, 2, 3), (1, 0, 5, 1), (2, 1, 1, 1)]
+
+
+def test_time_grows_with_the_lines(documents):
+    seconds = []
+    for n in (5_000, 60_000):
+        text = "\n".join(line(k) for k in range(n))
+        moved = "\n".join(line(k) for k in reversed(range(n)))
+        docs = documents([(1, text), (2, text), (3, moved)]).cache()
+        docs.count()
+        start = time.perf_counter()
+        assert [r.text for r in delete_repeated_lines(docs).orderBy("doc_id").collect()] == [text, "", ""]
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 24 * seconds[0]  # 12 times the lines; comparing all of them would take 144 times as long
 
 
 def line(k: int) -> str:
@@ -59,7 +84,8 @@ def test_frequent_lines_and_large_groups_of_copies(documents):
 
 
 def test_columns_and_odd_tables(documents):
-    docs = documents([(1, line(1)), (2, line(1)), (2, line(1)), (None, line(1))]).withColumn("delete", F.lit("clash")).withColumn("_n", F.lit(0))
+    docs = documents([(1, line(1)), (2, line(1)), (2, line(1)), (None, line(1))])
+    docs = docs.withColumns({name: F.lit("clash") for name in ("delete", "id", "doc", "gone", "_repeats", "blocks", "_n")})
     found = delete_repeated_lines(docs, count="_n")
     assert found.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text, r._n) for r in found.collect()) == [(0, line(1), 0), (1, line(1), 0), (2, "", 1), (2, "", 1)]
