@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,19 +61,46 @@ def read_events(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEM
     return spark.read.schema(schema).parquet(path)
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def line_by_line_files(spark: SparkSession, path: str, large_bytes: int) -> tuple[list[str], list[str]]:
+    """The CSV files at ``path`` that can be read in parts, line by line, and all the others.
+
+    A file below ``large_bytes`` is read by one task either way. A larger one can
+    be divided unless a quoted field holds a line break; then some line has an
+    odd number of quotes, which many tasks look for at once.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("uri"), "length")
+    files = {row.uri: (row.path, row.length) for row in files.toLocalIterator()}
+    large = [path for path, length in files.values() if length >= large_bytes]
+    if not large:
+        return [], [path for path, _ in files.values()]
+    lines = spark.read.text(large).select("value", F.col("_metadata.file_path").alias("uri"))
+    torn = lines.where(F.length("value") % 2 != F.length(F.replace("value", F.lit('"'), F.lit(""))) % 2)
+    torn = {files[row.uri][0] for row in torn.select("uri").distinct().toLocalIterator()}
+    whole = set(large) - torn
+    return sorted(whole), [path for path, _ in files.values() if path not in whole]
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, large_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Read headed CSV files, taking each column of ``schema`` by its name in the header.
 
     Extra columns are left behind, and a missing one is an error naming it.
-    All files must have the same header; Spark stops at one that differs.
-    Quoted fields may hold line breaks, so a file is read by one task: write
-    large exports as several files.
+    All files must have the same header; Spark stops at one that differs. A file
+    of ``large_bytes`` or more is read by many tasks, unless quoted fields in it
+    hold line breaks.
     """
     header = spark.read.options(**RAW_TEXT_CSV_OPTIONS).csv(path)
     require_columns(header, schema.fieldNames())
     kinds = {f.name: f.dataType for f in schema.fields}
     stored = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in header.columns])
-    return spark.read.schema(stored).options(**RAW_TEXT_CSV_OPTIONS).csv(path).select(*schema.fieldNames())
+
+    def rows(paths: str | list[str], **options: str) -> DataFrame:
+        return spark.read.schema(stored).options(**{**RAW_TEXT_CSV_OPTIONS, **options}).csv(paths).select(*schema.fieldNames())
+
+    in_parts, whole = line_by_line_files(spark, path, large_bytes)
+    if not in_parts:
+        return rows(path)
+    divided = rows(in_parts, multiLine="false")
+    return divided.union(rows(whole)) if whole else divided
 
 
 # Fields that pandas reads as missing, the usual spelling of gaps in exported CSV.
@@ -141,8 +169,25 @@ def read_foreign_clean_events(
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def write_events(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write an event table as Parquet; ``overwrite`` replaces earlier output."""
+    """Write an event table as Parquet; ``overwrite`` replaces earlier output.
+
+    An earlier table stays until its replacement has been worked out in full
+    and lies in the shared folder, so a run that fails leaves it as it was.
+    """
+    if mode == "overwrite" and exists(df.sparkSession, path):
+        df = written(df, "replacement")
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -163,7 +208,8 @@ def write_report(df: DataFrame, path: str) -> None:
     """Replace a folder of headed CSV part files with ``df``.
 
     NULL is written as an empty field and the empty string as ``""``, so
-    :func:`read_report` reads both back as they were.
+    :func:`read_report` reads both back as they were. Times are written in UTC,
+    like ``2030-10-05 14:22:05 UTC``, whatever the session's time zone.
     """
     (
         df.write.mode("overwrite")
@@ -171,6 +217,8 @@ def write_report(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("timeZone", "UTC")
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss 'UTC'")
         .csv(path)
     )
 
