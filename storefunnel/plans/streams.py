@@ -4,17 +4,19 @@ Each function starts its stream with an available-now trigger, waits for it,
 and returns the resulting table as a batch DataFrame. Progress and outputs live
 under the session's shared folder, one location per input, so running a job
 again resumes from its saved progress: input already read is not read again,
-and the result stays the same.
+and the result stays the same. A table whose file was replaced is a new input.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefunnel.plans.ingest import source_key
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from storefunnel.session import output_path
-from storefunnel.streaming import jobs
+from storefunnel.sources.events import table_path
+from storefunnel.streaming import jobs, reminders
 
 
 def single_table_glob(data_dir: str, name: str) -> str:
@@ -22,6 +24,13 @@ def single_table_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
+def table_location(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where ``job`` keeps its table and progress over ``store_events`` as it is now: another file, another place."""
+    file = spark.read.format("binaryFile").load(table_path(data_dir, "store_events"))
+    versions = file.select("path", "length", F.unix_millis("modificationTime").alias("time")).collect()
+    return output_path(spark, "streams", job, source_key(repr(sorted(map(tuple, versions)))))
+
+
 def _locations(spark: SparkSession, job: str, source: str, location: str | None) -> tuple[str, str]:
     base = location or output_path(spark, "streams", job, source_key(source))
     return f"{base}/table", f"{base}/checkpoint"
@@ -41,6 +50,7 @@ def stream_ingest_events_from(
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    location = location or table_location(spark, data_dir, "clean_events")
     return stream_ingest_events_from(spark, single_table_glob(data_dir, "store_events"), location)
 
 
@@ -66,16 +76,35 @@ def current_report_from(
     return jobs.read_current_aggregate(spark, table)
 
 
+def _current_report(spark: SparkSession, data_dir: str, report: str, location: str | None) -> DataFrame:
+    location = location or table_location(spark, data_dir, report)
+    return current_report_from(spark, single_table_glob(data_dir, "store_events"), report, location)
+
+
 def stream_category_conversion(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    return current_report_from(spark, single_table_glob(data_dir, "store_events"), "category_conversion", location)
+    return _current_report(spark, data_dir, "category_conversion", location)
 
 
 def stream_price_conversion(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    return current_report_from(spark, single_table_glob(data_dir, "store_events"), "price_conversion", location)
+    return _current_report(spark, data_dir, "price_conversion", location)
 
 
 def stream_brand_engagement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    return current_report_from(spark, single_table_glob(data_dir, "store_events"), "brand_engagement", location)
+    return _current_report(spark, data_dir, "brand_engagement", location)
+
+
+def cart_reminders_from(
+    spark: SparkSession, source: str, location: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Products left in the carts of users who have been idle for a day, followed over raw event files arriving at ``source``."""
+    table, checkpoint = _locations(spark, "cart_reminders", source, location)
+    jobs.run(reminders.start_cart_reminders(spark, source, table, checkpoint, max_files_per_trigger))
+    return reminders.read_cart_reminders(spark, table)
+
+
+def stream_cart_reminders(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    location = location or table_location(spark, data_dir, "cart_reminders")
+    return cart_reminders_from(spark, single_table_glob(data_dir, "store_events"), location)
 
 
 def stream_event_text_ingest_from(

@@ -85,7 +85,7 @@ def event_stream(
     return reader.load(source)
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
@@ -122,24 +122,30 @@ def start_clean_ingest(
         .outputMode("append")
     )
     with stateful_settings(spark, state_partitions):
-        return _trigger(writer, available_now).start()
+        return trigger(writer, available_now).start()
 
 
 # Current aggregates --------------------------------------------------------
 
 
-def _write_version(table: str, finish: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+# Results kept in a table of versions; each batch replaces the oldest.
+KEPT_VERSIONS = 4
 
-    return write
+
+def write_version(df: DataFrame, table: str, batch_id: int) -> None:
+    """Add ``df``, a small finished result, to ``table`` as its newest version.
+
+    A version is one file, which appears only once it is complete.
+    """
+    version = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(1)
+    version.write.mode("overwrite").parquet(f"{table}/version={batch_id % KEPT_VERSIONS}")
 
 
 def read_current_aggregate(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete result in ``table``; a batch that is being written is not seen yet."""
     versions = spark.read.parquet(table)
     newest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == (-1 if newest is None else newest)).drop("batch_id")
+    return versions.where(F.col("batch_id") == (-1 if newest is None else newest)).drop("batch_id", "version")
 
 
 def start_current_aggregate(
@@ -157,17 +163,18 @@ def start_current_aggregate(
 
     ``counts`` is a streaming aggregate kept as state; after every batch its
     complete result (one row per group, small) is added to the table as its
-    newest version, with ``finish`` adding the rates. Read it with :func:`read_current_aggregate`.
+    newest version, with ``finish`` adding the rates; the last few versions are
+    kept. Read it with :func:`read_current_aggregate`.
     """
     cleaned = clean_events(event_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     writer = (
         counts(cleaned)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_version(table, finish))
+        .foreachBatch(lambda batch, batch_id: write_version(finish(batch), table, batch_id))
     )
     with stateful_settings(spark, state_partitions):
-        return _trigger(writer, available_now).start()
+        return trigger(writer, available_now).start()
 
 
 def category_counts(cleaned: DataFrame) -> DataFrame:
@@ -241,7 +248,7 @@ def start_text_ingest(
     """
     text = event_stream(spark, source, TEXT_SCHEMA, fmt, max_files_per_trigger)
     writer = text.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_write_text_batch(outputs))
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def read_batched_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -8,17 +8,22 @@ repeat rows.
 from __future__ import annotations
 
 import os
+import tempfile
+from datetime import datetime, timedelta
+from importlib import resources
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from support import assert_same_rows, data_dir, spark_rows
+from support import assert_same_rows, data_dir, run_sql, spark_rows
 from storefunnel.operators import analyses
 from storefunnel.operators.cleaning import clean_events
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA, TEXT_SCHEMA
 from storefunnel.sources.events import read_events, table_path
 from storefunnel.sources.text import parse_event_text
-from storefunnel.streaming import jobs
+from storefunnel.plans import streams
+from storefunnel.streaming import jobs, reminders
 
 CHUNKS = 6
 
@@ -92,3 +97,60 @@ def test_text_stream_keeps_repeats_and_quarantines(spark, scratch):
     accepted, rejected = parse_event_text(text)
     assert_same_rows(spark_rows(jobs.read_batched_table(spark, outputs.accepted, RAW_SCHEMA)), spark_rows(accepted))
     assert_same_rows(spark_rows(jobs.read_batched_table(spark, outputs.rejected)), spark_rows(rejected))
+
+
+def test_cart_reminders_follow_the_stream(spark, scratch, raw_table):
+    landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    sql = resources.files("storefunnel.plans").joinpath("stream_cart_reminders.sql").read_text()
+    # The last chunk comes first, so that most events are late.
+    for first, last, repeated in ((CHUNKS - 1, CHUNKS, None), (0, 2, None), (2, CHUNKS - 1, 1)):
+        _land(raw_table, landing, first, last, repeated)
+        jobs.run(reminders.start_cart_reminders(spark, landing, table, checkpoint, max_files_per_trigger=2))
+        so_far = tempfile.mkdtemp(dir=scratch)
+        spark.read.parquet(landing).coalesce(1).write.parquet(f"{so_far}/events")
+        (file,) = (name for name in os.listdir(f"{so_far}/events") if name.endswith(".parquet"))
+        os.symlink(f"{so_far}/events/{file}", f"{so_far}/store_events.parquet")
+        names, expected = run_sql(so_far, sql)
+        found = reminders.read_cart_reminders(spark, table)
+        assert found.columns == names
+        assert_same_rows(spark_rows(found), expected)
+    assert expected
+
+
+def test_late_events_correct_reminders(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
+
+    def found_after(*events):  # made-up events of user 1: day, type, product
+        rows = [(datetime(2030, 10, 1) + timedelta(days=day), kind, product, 1) for day, kind, product in events]
+        frame = spark.createDataFrame(rows, "event_time timestamp, event_type string, product_id bigint, user_id bigint")
+        for field in RAW_SCHEMA.fields:
+            if field.name not in frame.columns:
+                frame = frame.withColumn(field.name, F.lit(None).cast(field.dataType))
+        frame.coalesce(1).write.mode("append").parquet(landing)
+        jobs.run(reminders.start_cart_reminders(spark, landing, table, checkpoint))
+        return sorted((r.product_id, (r.idle_since - datetime(2030, 10, 1)) / timedelta(days=1)) for r in reminders.read_cart_reminders(spark, table).collect())
+
+    assert found_after((0, "cart", 7), (0, "cart", 8), (0.5, None, 9)) == []
+    assert found_after((1.5, "view", 7)) == [(7, 0.5), (8, 0.5)]  # exactly a day later: the visit has ended
+    assert found_after((0.75, "purchase", 8)) == []  # now less than a day lies between all events
+    assert found_after((5, "view", 7)) == [(7, 1.5)]
+
+
+def test_a_half_written_version_is_not_read(spark, scratch):
+    counts = spark.range(100).withColumnRenamed("id", "views")
+    for batch_id in range(6):
+        jobs.write_version(counts.where(F.col("views") <= batch_id), scratch, batch_id)
+    os.makedirs(f"{scratch}/version=2/_temporary/0")
+    assert jobs.read_current_aggregate(spark, scratch).count() == 6
+    assert sum(name.startswith("version=") for name in os.listdir(scratch)) == jobs.KEPT_VERSIONS
+
+
+def test_a_replaced_table_is_read_anew(spark, scratch):
+    events = read_events(spark, table_path(data_dir("sf0.001"), "store_events"))
+    for category in ("first", "second"):
+        part = events.withColumn("category_code", F.lit(category)).coalesce(1)
+        part.write.mode("overwrite").parquet(f"{scratch}/{category}")
+        (file,) = (name for name in os.listdir(f"{scratch}/{category}") if name.endswith(".parquet"))
+        os.replace(f"{scratch}/{category}/{file}", f"{scratch}/store_events.parquet")
+        assert [r.category_code for r in streams.stream_category_conversion(spark, scratch).collect()] == [category]
