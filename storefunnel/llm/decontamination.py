@@ -4,6 +4,7 @@ Runs of three words that are unlikely to meet by chance seed the search: where
 a document has such a run of an item, the item is aligned with the words around
 it (Smith-Waterman). The score is the share of the item that the document has,
 less its edits, so changed, added or missing words lower it without hiding the copy.
+Of a short item every word must be there, so it is looked up as a whole.
 
 How likely a run is follows from how often its words occur in all documents,
 not from how often the run does: a leaked item stays rare in this sense even if
@@ -26,8 +27,9 @@ from storefunnel.llm.words import NOT_ALPHANUMERIC, chunks, lower_ascii, texts_o
 SEED_WORDS = 3
 # A run of words seeds the search if it starts at a given word with at most this chance.
 MAX_CHANCE = 1e-9
-# Items of at least this many words are also searched for by their rarest runs, however common.
+# At least this many words must match; shorter items must match as a whole.
 SURE_WORDS = 8
+# The rarest runs of an item seed the search, however common they are.
 RAREST = 4
 # Words of benchmark items sent to the executors at once.
 BLOCK_WORDS = 1_000_000
@@ -59,7 +61,7 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class Block:
-    """Some benchmark items: their words, and the runs that seed the search."""
+    """Some benchmark items: their words, the runs that seed the search, and short items by their length."""
 
     item_ids: list
     words: np.ndarray
@@ -67,6 +69,7 @@ class Block:
     seeds: np.ndarray
     seed_items: np.ndarray
     seed_places: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     def filter_table(self) -> np.ndarray:
         table = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -76,6 +79,13 @@ class Block:
     def found_in(self, column: pa.Array, table: np.ndarray, min_share: float) -> Iterator[tuple[int, int, int, int, float]]:
         """Text index, item index, first and last word (exclusive), and score of every copy."""
         hashes, first = word_hashes(column)
+        for size, (wholes, items) in self.short.items():
+            windows, ranges = window_hashes(hashes, first, size)
+            begin, end = (np.searchsorted(wholes, windows, side=side) for side in ("left", "right"))
+            for window in np.flatnonzero(end > begin).tolist():
+                text = int(np.searchsorted(ranges, window, side="right")) - 1
+                at = window - int(ranges[text])
+                yield from ((text, int(item), at, at + size, 1.0) for item in items[begin[window] : end[window]])
         windows, ranges = window_hashes(hashes, first, SEED_WORDS)
         likely = np.flatnonzero(table[windows >> np.uint64(64 - FILTER_BITS)])
         begin = np.searchsorted(self.seeds, windows[likely])
@@ -97,7 +107,7 @@ class Block:
             low = max(0, int(origin[a]) - m // 2)
             near = whole[low : int(origin[b - 1]) + m + m // 2 + 1]
             score, end = align(own, near)
-            if score >= max(min_share * m, min(m, SURE_WORDS)):
+            if score >= max(min_share * m, SURE_WORDS):
                 _, back = align(own[::-1], near[:end][::-1])
                 yield int(text[a]), int(item[a]), low + end - back, low + end, score / m
 
@@ -141,9 +151,16 @@ def blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Block]:
         order = np.lexsort((rarity, items))
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.arange(len(order)) - ranges[items[order]]
-        chosen = (rarity <= np.log(MAX_CHANCE)) | ((rank < RAREST) & (np.diff(first)[items] >= SURE_WORDS))
+        sizes = np.diff(first)
+        chosen = ((rarity <= np.log(MAX_CHANCE)) | (rank < RAREST)) & (sizes[items] >= SURE_WORDS)
+        short = {}
+        for size in range(SEED_WORDS, SURE_WORDS):
+            if len(own := np.flatnonzero(sizes == size)):
+                wholes, _ = window_hashes(words[first[own][:, None] + np.arange(size)].ravel(), np.arange(len(own) + 1) * size, size)
+                by_hash = np.argsort(wholes, kind="stable")
+                short[size] = wholes[by_hash], own[by_hash]
         order = np.flatnonzero(chosen)[np.argsort(windows[chosen], kind="stable")]
-        return Block(list(ids), words, first, windows[order], items[order], places[order])
+        return Block(list(ids), words, first, windows[order], items[order], places[order], short)
 
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         ids.append(row.item_id)

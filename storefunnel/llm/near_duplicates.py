@@ -9,7 +9,8 @@ close in at least one of any few groups of bits. The search
    pairs of fingerprints lie within 0, 1, 2, ... bits of each other there;
 3. divides the allowed difference unevenly among the groups, by dynamic
    programming over those counts, so that groups with frequent values get the
-   strictest share or none;
+   strictest share or none, and joins groups into wider ones where that is
+   cheaper, as it is with very many fingerprints;
 4. joins every fingerprint with those whose group value lies within the group's
    share, and keeps the pairs whose whole fingerprints are close enough.
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +90,8 @@ def group_bits(correlations: np.ndarray, groups: int) -> list[list[int]]:
     return result
 
 
-def pairs_within(prints: DataFrame, groups: list[list[int]], max_bits: int) -> np.ndarray:
-    """For each group of bits and each distance 0..max_bits, how many ordered pairs are that close there.
+def pairs_apart(prints: DataFrame, groups: list[list[int]], max_bits: int) -> np.ndarray:
+    """For each group of bits and each distance 0..max_bits, how many ordered pairs are exactly that far apart there.
 
     Exact: the counts of all group values (at most 2**16 for each of four
     groups) are compared with themselves by a Walsh-Hadamard transform.
@@ -118,7 +120,7 @@ def pairs_within(prints: DataFrame, groups: list[list[int]], max_bits: int) -> n
 
         pairs = transform(transform(spectrum) ** 2) / len(spectrum)
         distance = np.bitwise_count(np.arange(len(spectrum)))
-        result[g] = np.cumsum(np.bincount(distance, weights=pairs, minlength=max_bits + 1)[: max_bits + 1])
+        result[g] = np.bincount(distance, weights=pairs, minlength=max_bits + 1)[: max_bits + 1]
     return result
 
 
@@ -141,33 +143,64 @@ def allocate(costs: np.ndarray, max_bits: int) -> list[int]:
     return best[max_bits + 1][1]
 
 
+def joined_groups(n: int) -> Iterator[list[list[int]]]:
+    """All ways to leave each of ``n`` groups alone or join it with one other."""
+    if n == 0:
+        yield []
+        return
+    for rest in joined_groups(n - 1):
+        yield [*rest, [n - 1]]
+        for k, other in enumerate(rest):
+            if len(other) == 1:
+                yield [*rest[:k], [*other, n - 1], *rest[k + 1 :]]
+
+
+def plan_search(layout: list[list[int]], apart: np.ndarray, n: int, groups: int | None = None) -> list[tuple[list[int], int]]:
+    """The groups of bits to search and the threshold of each, at the least cost for ``n`` fingerprints.
+
+    ``layout`` and ``apart`` are narrow groups and their :func:`pairs_apart`.
+    Joined groups are taken as independent of each other. ``groups`` fixes their number.
+    """
+    max_bits, best = apart.shape[1] - 1, (np.inf, [])
+    for joined in joined_groups(len(layout)):
+        if groups not in (None, len(joined)):
+            continue
+        costs = []
+        for parts in joined:
+            share = apart[parts[0]] / n**2
+            for g in parts[1:]:
+                share = np.convolve(share, apart[g] / n**2)[: max_bits + 1]
+            width = sum(len(layout[g]) for g in parts)
+            costs.append(np.cumsum(share) * n**2 + PROBE_COST * n * np.cumsum([comb(width, d) for d in range(max_bits + 1)]))
+        thresholds = allocate(np.array(costs), max_bits)
+        cost = sum(row[t] for row, t in zip(costs, thresholds) if t >= 0)
+        if cost < best[0]:
+            best = cost, [(sorted(b for g in parts for b in layout[g]), t) for parts, t in zip(joined, thresholds) if t >= 0]
+    return best[1]
+
+
 def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def close_pairs(prints: DataFrame, max_bits: int = 4, groups: int = 4) -> DataFrame:
+def close_pairs(prints: DataFrame, max_bits: int = 4, groups: int | None = None) -> DataFrame:
     """All pairs ``a``, ``b`` of distinct fingerprints that differ in at most ``max_bits`` bits.
 
     ``prints`` holds each fingerprint once. With more fingerprints, fewer
-    ``groups`` make each join key longer and the compared pairs fewer.
+    groups make each join key longer and the compared pairs fewer; their number
+    follows from the costs unless ``groups`` gives it.
     """
-    layout = group_bits(bit_correlations(prints), groups)
-    n = prints.count()
-    balls = [sum(1 for d in range(t + 1) for _ in combinations(range(64 // groups), d)) for t in range(max_bits + 1)]
-    costs = pairs_within(prints, layout, max_bits) + PROBE_COST * n * np.array(balls)
-    thresholds = allocate(costs, max_bits)
-    index, probes = [], []
-    for g, (group, threshold) in enumerate(zip(layout, thresholds)):
-        if threshold < 0:
-            continue
-        mask = F.lit(_signed(sum(1 << b for b in group)))
-        own = F.col("fingerprint").bitwiseAND(mask)
-        index.append(F.struct(F.lit(g).alias("g"), own.alias("value")))
-        for bits in (bits for d in range(threshold + 1) for bits in combinations(group, d)):
-            flip = F.lit(_signed(sum(1 << b for b in bits)))
-            probes.append(F.struct(F.lit(g).alias("g"), own.bitwiseXOR(flip).alias("value")))
-    left = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*probes)).alias("at")).select("a", "at.*")
-    right = prints.select(F.col("fingerprint").alias("b"), F.explode(F.array(*index)).alias("at")).select("b", "at.*")
+    layout = group_bits(bit_correlations(prints), max(4, groups or 4))
+    n = max(prints.count(), 1)
+    searched = []
+    for g, (group, threshold) in enumerate(plan_search(layout, pairs_apart(prints, layout, max_bits), n, groups)):
+        flips = [_signed(sum(1 << b for b in bits)) for d in range(threshold + 1) for bits in combinations(group, d)]
+        mask = F.lit(_signed(sum(1 << b for b in group))).cast("bigint")
+        searched.append(F.struct(F.lit(g).alias("g"), mask.alias("mask"), F.lit(flips).cast("array<bigint>").alias("flips")))
+    every = prints.select("fingerprint", F.inline(F.array(*searched))).withColumn("own", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    probes = every.select(F.col("fingerprint").alias("a"), "g", "own", F.explode("flips").alias("flip"))
+    left = probes.select("a", "g", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
+    right = every.select(F.col("fingerprint").alias("b"), "g", F.col("own").alias("value"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     return left.join(right, (left.g == right.g) & (left.value == right.value) & near).select("a", "b").distinct()
 

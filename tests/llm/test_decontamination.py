@@ -57,3 +57,14 @@ def test_planted_items(spark, documents, monkeypatch, block_words):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - {i for i, _ in planted}
     assert find_benchmark_copies(documents([]), benchmark).count() == 0
     assert without_benchmark_copies(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_short_items_are_found_however_common_their_words(spark, documents):
+    filler = "what is the name of it and who said so in the end"  # made-up text of common words
+    rows = [(i, f"{filler} {filler}") for i in range(20)]
+    rows += [(20, f"{filler}. What is, the name who said? {filler}"), (21, "is the name of the")]
+    items = [(0, "what is the name who said"), (1, "is the name of the"), (2, "Is the name of THE"), (3, "name is the of it")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.end_word - r.first_word, r.score) for r in find_benchmark_copies(documents(rows), benchmark).collect()}
+    assert found == {(20, 0, 6, 1.0), (21, 1, 5, 1.0), (21, 2, 5, 1.0)}
+    assert without_benchmark_copies(documents(rows), benchmark).count() == 20
