@@ -163,7 +163,7 @@ def delete_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFram
     with a missing ``doc_id`` or text stay as they are; equal rows count as
     one document, and lines repeated within a document stay.
     """
-    deletions = saved(lines_to_delete(common_blocks(docs)), "deleted_lines")
+    deletions = saved(lines_to_delete(saved(common_blocks(docs), "common_blocks")), "deleted_lines")
     # As many documents may lose lines as there are documents, so this side is never broadcast.
     deletions = deletions.withColumnRenamed("doc_id", "id").hint("merge")
     # The document's columns travel together, so that no name of theirs meets one of ours.
