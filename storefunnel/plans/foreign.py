@@ -45,7 +45,7 @@ def price_conversion_export_to(spark: SparkSession, uri: str, target: str) -> Da
     Replaces the folder at ``target`` and returns the report read back from
     all of its part files, exactly as exported.
     """
-    write_report(analyses.price_conversion_unfilled(read_foreign(spark, uri)), target)
+    write_report(analyses.price_conversion_unfilled(read_foreign(spark, uri, ["event_type", "category_code", "price"])), target)
     return read_report(spark, target)
 
 
