@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -107,3 +108,46 @@ def test_trigrams_stay_within_their_text():
     bucket, ranges = language.trigrams(language.texts_of(pa.array(texts)))
     assert np.diff(ranges).tolist() == [1, 0, 0, 0, 1, 2]
     assert bucket[0] == bucket[2] and bucket[1] == bucket[3]
+
+
+def test_toxicity_weights_equal_plain_ftrl_updates():
+    rng = random.Random(9)
+    examples = [sorted(rng.sample(range(30), rng.randrange(1, 9))) for _ in range(120)]
+    labels = [int(3 in x or rng.random() < 0.1) for x in examples]
+    alpha, beta, l1, l2 = 0.5, 1.0, 0.7, 0.3
+    share = sum(labels) / len(labels)
+    bias, z, n = math.log(share / (1 - share)), {}, {}
+
+    def weight(i: int) -> float:
+        if abs(z.get(i, 0)) <= l1:
+            return 0.0
+        return -(z[i] - math.copysign(l1, z[i])) / ((beta + math.sqrt(n[i])) / alpha + l2)
+
+    for _ in range(2):
+        for features, label in zip(examples, labels):
+            own = {i: weight(i) for i in features}
+            error = 1 / (1 + math.exp(-bias - sum(own.values()))) - label
+            for i in features:
+                before = n.get(i, 0)
+                n[i] = before + error**2
+                z[i] = z.get(i, 0) + error - (math.sqrt(n[i]) - math.sqrt(before)) / alpha * own[i]
+    model = toxicity.train([np.array(x, dtype=np.int32) for x in examples], np.array(labels, dtype=float), alpha, beta, l1, l2)
+    assert model.bias == pytest.approx(bias)
+    assert dict(zip(model.index.tolist(), model.weight.tolist())) == pytest.approx({i: weight(i) for i in z if weight(i)}, rel=1e-5)
+    assert 0 < len(model.index) < 30
+
+
+def test_language_decoding_equals_a_plain_comparison_of_codewords():
+    rng = np.random.default_rng(3)
+    for n_languages in (2, 4, 9):
+        code = language.codewords(n_languages)
+        trust = rng.random(code.shape[1]) + 0.1
+        model = language.LanguageModel([str(k) for k in range(n_languages)], code, np.zeros((code.shape[1], 1)), trust)
+        margins, evidence = rng.normal(0, 0.3, (40, code.shape[1])), rng.integers(0, 90, 40)
+        best, score = model.decode(margins, evidence)
+        for row, grams, chosen, chance in zip(margins, evidence, best, score):
+            losses = [
+                sum(t * math.log(1 + math.exp(-m * bit * min(grams, 50))) for t, m, bit in zip(trust, row, word)) / sum(trust) for word in code
+            ]
+            assert losses[chosen] == pytest.approx(min(losses))
+            assert chance == pytest.approx(math.exp(-min(losses)) / sum(math.exp(-x) for x in losses))
