@@ -97,7 +97,7 @@ def idle_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _one_row(df: DataFrame, other: DataFrame) -> DataFrame:
+def with_one_row(df: DataFrame, other: DataFrame) -> DataFrame:
     """``df`` with the columns of ``other``, which has a single row."""
     return df.withColumn("one", F.lit(1)).join(F.broadcast(other.withColumn("one", F.lit(1))), "one").drop("one")
 
@@ -115,7 +115,7 @@ def time_to_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     first = known.where(F.col("event_type") == VIEW).groupBy(*keys).agg(F.min("event_time").alias("viewed"))
     bought = known.where(F.col("event_type") == PURCHASE).join(first, keys).where("event_time >= viewed")
     bought = bought.groupBy(*keys).agg(F.min("event_time").alias("bought"))
-    cases = _one_row(first.join(bought, keys, "left"), end)
+    cases = with_one_row(first.join(bought, keys, "left"), end)
     length = F.floor((F.unix_micros(F.coalesce("bought", "end")) - F.unix_micros("viewed")) / DAY_MICROS).cast("int")
     ended = cases.groupBy("top_level_category", length.alias("day")).agg(F.count("*").alias("cases"), F.count("bought").alias("purchases"))
     days = ended.groupBy("top_level_category").agg(F.max("day").alias("last")).select("top_level_category", F.explode(F.sequence(F.lit(0), "last")).alias("day"))
@@ -141,7 +141,7 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     later = (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_later")
     active = written(weeks.groupBy("first_week", later).agg(F.count("*").alias("active_users"), F.count_if("bought").alias("buying_users")), "active_weeks")
     end = active.agg(F.max(F.expr("date_add(first_week, 7 * weeks_later)")).alias("end"))
-    new = _one_row(active.where("weeks_later = 0").select("first_week", F.col("active_users").alias("new_users")), end)
+    new = with_one_row(active.where("weeks_later = 0").select("first_week", F.col("active_users").alias("new_users")), end)
     grid = new.select("first_week", "new_users", F.explode(F.sequence(F.lit(0), (F.date_diff("end", "first_week") / 7).cast("int"))).alias("weeks_later"))
     found = grid.join(active, ["first_week", "weeks_later"], "left").fillna(0, ["active_users", "buying_users"])
     rate = ratio("active_users", "new_users").alias("retention_rate")
