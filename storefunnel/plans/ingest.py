@@ -17,7 +17,6 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from storefunnel.operators.funnel import category_event_grid, summed_events
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from storefunnel.session import run_path
 from storefunnel.sources.events import read_event_text, read_events, read_events_csv, table_path, write_events
-from storefunnel.sources.text import accepted_events, rejected_events, type_event_text
+from storefunnel.sources.text import TYPED_SCHEMA, read_accepted, rejected_events, type_event_text, typed_table
 
 
 log = logging.getLogger(__name__)
@@ -100,37 +99,22 @@ def ingest_clean_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # Text ingest ---------------------------------------------------------------
 
 
-@dataclass(frozen=True)
-class TextIngest:
-    """Where a text ingest wrote its typed rows and its quarantine."""
+def ingest_event_text_to(spark: SparkSession, source: str, table: str, fmt: str = "parquet") -> None:
+    """Type raw text events and replace the table at ``table``, which keeps rejected rows apart.
 
-    accepted: str
-    rejected: str
-
-
-def ingest_event_text_to(
-    spark: SparkSession, source: str, accepted: str, rejected: str, fmt: str = "parquet"
-) -> TextIngest:
-    """Type raw text events; replace the typed table and the quarantine.
-
-    Both outputs come from one map-only pass each over the input; there is no
-    shuffle, so the job scales with the number of input splits.
+    The text is read and typed once, without a shuffle, so the job scales with
+    the number of input splits. Read the result with ``read_accepted`` and
+    ``read_rejected``.
     """
-    typed = type_event_text(read_event_text(spark, source, fmt))
-    write_events(accepted_events(typed), accepted)
-    write_events(rejected_events(typed), rejected)
-    return TextIngest(accepted, rejected)
-
-
-def _text_ingest(spark: SparkSession, data_dir: str, job: str) -> TextIngest:
-    source = table_path(data_dir, "event_text_rows")
-    base = run_path(spark, job, source_key(source))
-    return ingest_event_text_to(spark, source, f"{base}/accepted", f"{base}/rejected")
+    write_events(typed_table(read_event_text(spark, source, fmt)), table, partition_by=["accepted"])
 
 
 def ingest_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted text rows, typed as raw events."""
-    return read_events(spark, _text_ingest(spark, data_dir, "event_text").accepted, RAW_SCHEMA)
+    """Accepted text rows, typed as raw events; the rejected ones lie beside them, with the failing column."""
+    source = table_path(data_dir, "event_text_rows")
+    table = run_path(spark, "event_text", source_key(source))
+    ingest_event_text_to(spark, source, table)
+    return read_accepted(spark, table)
 
 
 def event_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,51 +122,26 @@ def event_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_events(type_event_text(read_event_text(spark, table_path(data_dir, "event_text_rows"))))
 
 
-@dataclass(frozen=True)
-class TextToClean:
-    """Outputs of a whole text ingest and the counts of each."""
-
-    accepted: str
-    cleaned: str
-    rejected: str
-    counts: DataFrame
-
+def text_to_clean_events_to(spark: SparkSession, source: str, typed: str, cleaned: str, fmt: str = "parquet") -> DataFrame:
+    """Type raw text into the table at ``typed``, clean its accepted rows and replace the table at ``cleaned``.
 
-def text_to_clean_events_to(
-    spark: SparkSession,
-    source: str,
-    cleaned: str,
-    rejected: str,
-    fmt: str = "parquet",
-    accepted: str | None = None,
-) -> TextToClean:
-    """Type raw text, quarantine malformed rows, clean the accepted rows and replace the cleaned table.
-
-    The typed accepted rows are written once (by default beside the cleaned
-    table, at ``<cleaned>_accepted``) and cleaning reads that table, so the raw
-    text is read twice in all: once per output. ``counts`` has one row with
-    ``accepted_rows``, ``rejected_rows`` and ``rows_written``, each counted
-    from a written table.
+    Returns one row with ``accepted_rows``, ``rejected_rows`` and
+    ``rows_written``, counted from the written tables.
     """
-    accepted = accepted or f"{cleaned.rstrip('/')}_accepted"
-    ingest_event_text_to(spark, source, accepted, rejected, fmt)
-    write_events(clean_events(read_events(spark, accepted, RAW_SCHEMA)), cleaned)
-    one = F.lit(1).alias("one")
-    counts = (
-        count_rows(spark, accepted, "accepted_rows").select(one, "*")
-        .join(count_rows(spark, rejected, "rejected_rows").select(one, "*"), "one")
-        .join(count_rows(spark, cleaned, "rows_written").select(one, "*"), "one")
-        .drop("one")
+    ingest_event_text_to(spark, source, typed, fmt)
+    write_events(clean_events(read_accepted(spark, typed)), cleaned)
+    rows = spark.read.schema(TYPED_SCHEMA).parquet(typed).groupBy().agg(
+        F.count_if("accepted").alias("accepted_rows"), F.count_if(~F.col("accepted")).alias("rejected_rows")
     )
-    return TextToClean(accepted, cleaned, rejected, counts)
+    one = F.lit(1).alias("one")
+    return rows.select(one, "*").join(count_rows(spark, cleaned).select(one, "*"), "one").drop("one")
 
 
 def text_to_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table written from the raw text rows; the row counts go to the log."""
     source = table_path(data_dir, "event_text_rows")
     base = run_path(spark, "text_to_clean", source_key(source))
-    done = text_to_clean_events_to(spark, source, f"{base}/cleaned", f"{base}/rejected", accepted=f"{base}/accepted")
-    counts = done.counts.first()
+    counts = text_to_clean_events_to(spark, source, f"{base}/typed", f"{base}/cleaned").first()
     log.info(
         "text ingest of %s: %d accepted, %d rejected, %d cleaned rows written",
         source,
@@ -190,7 +149,7 @@ def text_to_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
         counts.rejected_rows,
         counts.rows_written,
     )
-    return read_events(spark, done.cleaned, CLEAN_SCHEMA)
+    return read_events(spark, f"{base}/cleaned", CLEAN_SCHEMA)
 
 
 # Publishing ----------------------------------------------------------------

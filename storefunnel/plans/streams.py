@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefunnel.plans.ingest import source_key
-from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA
+from storefunnel.schema import CLEAN_SCHEMA
 from storefunnel.session import output_path
 from storefunnel.sources.events import table_path
+from storefunnel.sources.text import read_accepted
 from storefunnel.streaming import jobs, reminders
 
 
@@ -112,9 +113,8 @@ def stream_event_text_ingest_from(
 ) -> DataFrame:
     """Type the raw text files arriving in ``landing``; returns the typed rows so far.
 
-    The quarantine is beside the typed table, at ``<location>/rejected``.
+    The table at ``<location>/events`` also has the rejected rows; ``read_rejected`` returns them.
     """
     base = location or output_path(spark, "streams", "event_text", source_key(landing))
-    outputs = jobs.TextStreamOutputs(f"{base}/accepted", f"{base}/rejected")
-    jobs.run(jobs.start_text_ingest(spark, landing, outputs, f"{base}/checkpoint", fmt))
-    return jobs.read_batched_table(spark, outputs.accepted, RAW_SCHEMA)
+    jobs.run(jobs.start_text_ingest(spark, landing, f"{base}/events", f"{base}/checkpoint", fmt))
+    return read_accepted(spark, f"{base}/events")

@@ -25,10 +25,11 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from storefunnel.schema import RAW_COLUMNS, RAW_SCHEMA
+from storefunnel.schema import RAW_COLUMNS, RAW_SCHEMA, TEXT_SCHEMA
 from storefunnel.sources.events import parse_time_text
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
@@ -41,6 +42,17 @@ CHECKED_COLUMNS = ("event_time", "product_id", "category_id", "price", "user_id"
 
 _TYPES = {f.name: f.dataType.simpleString() for f in RAW_SCHEMA.fields}
 
+# The table that a text ingest writes, with a folder each for accepted and rejected
+# rows. Rejected rows keep their fields as they arrived in ``arrived``.
+TYPED_SCHEMA = T.StructType(
+    [
+        *RAW_SCHEMA.fields,
+        T.StructField("arrived", TEXT_SCHEMA),
+        T.StructField("reject_column", T.StringType()),
+        T.StructField("accepted", T.BooleanType()),
+    ]
+)
+
 
 def clean_field(c: Column | str) -> Column:
     """Trim surrounding white space; empty text becomes NULL."""
@@ -96,3 +108,24 @@ def parse_event_text(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw text rows into (accepted typed rows, rejected rows)."""
     typed = type_event_text(text)
     return accepted_events(typed), rejected_events(typed)
+
+
+def typed_table(text: DataFrame) -> DataFrame:
+    """Raw text rows in the form of :data:`TYPED_SCHEMA`, to be written with ``accepted`` as the partition."""
+    accepted = F.col("reject_column").isNull()
+    return type_event_text(text).select(
+        *[F.col(f"t_{c}").cast(_TYPES[c]).alias(c) for c in RAW_COLUMNS],
+        F.when(~accepted, F.struct(*RAW_COLUMNS)).alias("arrived"),
+        "reject_column",
+        accepted.alias("accepted"),
+    )
+
+
+def read_accepted(spark: SparkSession, table: str) -> DataFrame:
+    """Accepted rows of a written :func:`typed_table`, as :func:`accepted_events` returns them."""
+    return spark.read.schema(TYPED_SCHEMA).parquet(table).where("accepted").select(*RAW_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, table: str) -> DataFrame:
+    """Rejected rows of a written :func:`typed_table`, as :func:`rejected_events` returns them."""
+    return spark.read.schema(TYPED_SCHEMA).parquet(table).where("not accepted").select("arrived.*", "reject_column")

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import contextlib
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from storefunnel.operators.cleaning import clean_events
 from storefunnel.operators.funnel import funnel_counts, only_events
 from storefunnel.schema import CART, PURCHASE, RAW_SCHEMA, TEXT_SCHEMA, VIEW
 from storefunnel.sources.events import RAW_TEXT_CSV_OPTIONS
-from storefunnel.sources.text import accepted_events, rejected_events, type_event_text
+from storefunnel.sources.text import typed_table
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -213,47 +212,24 @@ def brand_totals(counts: DataFrame) -> DataFrame:
 # Text ingest ---------------------------------------------------------------
 
 
-@dataclass(frozen=True)
-class TextStreamOutputs:
-    """Tables of a streaming text ingest; each holds one folder per batch id."""
-
-    accepted: str
-    rejected: str
-
-
-def _write_text_batch(outputs: TextStreamOutputs):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        typed = type_event_text(batch).persist()
-        try:
-            accepted_events(typed).write.mode("overwrite").parquet(f"{outputs.accepted}/batch_id={batch_id}")
-            rejected_events(typed).write.mode("overwrite").parquet(f"{outputs.rejected}/batch_id={batch_id}")
-        finally:
-            typed.unpersist()
-
-    return write
-
-
 def start_text_ingest(
     spark: SparkSession,
     source: str,
-    outputs: TextStreamOutputs,
+    table: str,
     checkpoint: str,
     fmt: str = "csv",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Type arriving raw text files; append typed rows and rejected rows to their tables.
+    """Type arriving raw text files into the table at ``table``, one folder for each batch.
 
     Repeats are kept and header lines dropped, as in the batch text ingest.
+    Read the result with ``read_accepted`` and ``read_rejected``.
     """
-    text = event_stream(spark, source, TEXT_SCHEMA, fmt, max_files_per_trigger)
-    writer = text.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_write_text_batch(outputs))
-    return trigger(writer, available_now).start()
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        typed_table(batch).write.mode("overwrite").partitionBy("accepted").parquet(f"{table}/batch_id={batch_id}")
 
-def read_batched_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a table written one folder per batch id, without the batch id column."""
-    df = spark.read.parquet(path).drop("batch_id")
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return df
+    text = event_stream(spark, source, TEXT_SCHEMA, fmt, max_files_per_trigger)
+    writer = text.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return trigger(writer, available_now).start()

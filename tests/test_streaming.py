@@ -21,7 +21,7 @@ from storefunnel.operators import analyses
 from storefunnel.operators.cleaning import clean_events
 from storefunnel.schema import CLEAN_SCHEMA, RAW_SCHEMA, TEXT_SCHEMA
 from storefunnel.sources.events import read_events, table_path
-from storefunnel.sources.text import parse_event_text
+from storefunnel.sources.text import parse_event_text, read_accepted, read_rejected
 from storefunnel.plans import streams
 from storefunnel.streaming import jobs, reminders
 
@@ -90,13 +90,12 @@ def test_text_stream_keeps_repeats_and_quarantines(spark, scratch):
         .option("escape", '"')
         .csv(landing)
     )
-    outputs = jobs.TextStreamOutputs(os.path.join(scratch, "accepted"), os.path.join(scratch, "rejected"))
-    checkpoint = os.path.join(scratch, "checkpoint")
-    jobs.run(jobs.start_text_ingest(spark, landing, outputs, checkpoint, "csv", max_files_per_trigger=2))
-    jobs.run(jobs.start_text_ingest(spark, landing, outputs, checkpoint, "csv"))
+    table, checkpoint = os.path.join(scratch, "typed"), os.path.join(scratch, "checkpoint")
+    jobs.run(jobs.start_text_ingest(spark, landing, table, checkpoint, "csv", max_files_per_trigger=2))
+    jobs.run(jobs.start_text_ingest(spark, landing, table, checkpoint, "csv"))
     accepted, rejected = parse_event_text(text)
-    assert_same_rows(spark_rows(jobs.read_batched_table(spark, outputs.accepted, RAW_SCHEMA)), spark_rows(accepted))
-    assert_same_rows(spark_rows(jobs.read_batched_table(spark, outputs.rejected)), spark_rows(rejected))
+    assert_same_rows(spark_rows(read_accepted(spark, table)), spark_rows(accepted))
+    assert_same_rows(spark_rows(read_rejected(spark, table)), spark_rows(rejected))
 
 
 def test_cart_reminders_follow_the_stream(spark, scratch, raw_table):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir
@@ -18,7 +19,7 @@ from storefunnel.sources.events import (
     write_events,
     write_report,
 )
-from storefunnel.sources.text import parse_event_text
+from storefunnel.sources.text import parse_event_text, read_accepted, read_rejected
 
 GOOD_TIME = "2030-10-05 14:22:05 UTC"
 
@@ -64,17 +65,26 @@ def test_text_typing_rules(spark):
 
 def test_text_ingest_accounts_for_every_row(spark, scratch):
     source = table_path(data_dir("sf0.001"), "event_text_rows")
-    out = ingest_event_text_to(spark, source, f"{scratch}/accepted", f"{scratch}/rejected")
-    accepted = spark.read.parquet(out.accepted).count()
-    rejected = spark.read.parquet(out.rejected).count()
+    ingest_event_text_to(spark, source, f"{scratch}/typed")
+    accepted, rejected = (read(spark, f"{scratch}/typed").count() for read in (read_accepted, read_rejected))
     text = spark.read.parquet(source)
     headers = text.where(F.col("event_time") == "event_time").count()
     assert accepted + rejected + headers == text.count()
     assert rejected > 0
-    done = text_to_clean_events_to(spark, source, f"{scratch}/cleaned", f"{scratch}/rejected2")
-    counts = done.counts.first()
+    counts = text_to_clean_events_to(spark, source, f"{scratch}/typed", f"{scratch}/cleaned").first()
     assert counts.accepted_rows == accepted and counts.rejected_rows == rejected
-    assert counts.rows_written == read_events(spark, done.cleaned, CLEAN_SCHEMA).count()
+    assert counts.rows_written == read_events(spark, f"{scratch}/cleaned", CLEAN_SCHEMA).count()
+
+
+@pytest.mark.parametrize("kept", [slice(0), slice(2), slice(2, 3), slice(4, 5), slice(None)], ids=["none", "accepted", "header", "rejected", "all"])
+def test_typed_table_reads_back_whole(spark, scratch, kept):
+    text = spark.createDataFrame(TEXT_ROWS[kept], TEXT_SCHEMA)
+    text.write.parquet(f"{scratch}/text")
+    ingest_event_text_to(spark, f"{scratch}/text", f"{scratch}/typed")
+    for read, expected in zip((read_accepted, read_rejected), parse_event_text(text)):
+        found = read(spark, f"{scratch}/typed")
+        assert found.dtypes == expected.dtypes
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
 def test_ingest_replaces_earlier_output(spark, scratch):
