@@ -116,5 +116,5 @@ def stream_event_text_ingest_from(
     The table at ``<location>/events`` also has the rejected rows; ``read_rejected`` returns them.
     """
     base = location or output_path(spark, "streams", "event_text", source_key(landing))
-    jobs.run(jobs.start_text_ingest(spark, landing, f"{base}/events", f"{base}/checkpoint", fmt))
+    jobs.run(jobs.start_text_ingest(spark, landing, f"{base}/events", f"{base}/events_checkpoint", fmt))
     return read_accepted(spark, f"{base}/events")
