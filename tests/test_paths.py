@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from storefunnel.plans import paths
 from storefunnel.plans.paths import frequent_purchase_paths
+from storefunnel.session import shared_dir
 from storefunnel.sources.events import read_events
 from support import data_dir
 
@@ -81,3 +84,17 @@ def test_no_purchases_no_paths(spark):
     rows = [("a", dt.datetime(2030, 10, 1), "view", "toys")]
     assert found(frequent_purchase_paths(spark.createDataFrame(rows, SCHEMA))) == []
     assert found(frequent_purchase_paths(spark.createDataFrame([], SCHEMA))) == []
+
+
+def test_sessions_are_stored_once_however_many_paths_they_follow(spark):
+    def stored() -> dict[str, int]:
+        files = glob.glob(f"{shared_dir(spark).removeprefix('file:')}/**/*.parquet", recursive=True)
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    start, steps = dt.datetime(2030, 10, 1), "abcdef"
+    views = [(str(n), start + dt.timedelta(minutes=k), "view", code) for n in range(50) for k, code in enumerate(steps)]
+    purchases = [(str(n), start + dt.timedelta(hours=1), "purchase", None) for n in range(50)]
+    before = stored()
+    result = found(frequent_purchase_paths(spark.createDataFrame(views + purchases, SCHEMA)))
+    assert len(result) == 2 ** len(steps) - 1 and all(row[1:] == (50, 50, 1.0) for row in result)
+    assert sum(rows for file, rows in stored().items() if file not in before) == 50
