@@ -1,81 +1,38 @@
 """Reminders of products left in the cart, kept current while raw events stream in.
 
-A user's events fall into visits, divided by a day without events. For each
-visit the state holds when it began and ended, and for each product when it was
-last put in the cart and last purchased. That is all a late event can change:
-it may lengthen a visit or join two, and later times replace earlier ones. So
-the answer is the same in whatever order and batches the events arrive, and a
-late event corrects reminders given before it.
-
-Events are summed up into visits where they are read, so a user with very many
-events sends few rows. Every batch adds one row for each user that it concerns,
-with all of the user's reminders; the newest row counts. Whether a visit has
-ended depends on the latest event of all users, and is decided when reading.
+A user's events fall into visits, divided by a day without events. Events of one
+calendar day always share a visit, so it is enough to know for each user and day
+the first and the last event, and when each product was last put in the cart and
+last purchased. Every batch adds these times for its own events. They are joined
+by taking the earliest and the latest, so the answer is the same in whatever order
+and batches the events arrive, repeated ones change nothing, and a late event
+corrects reminders given before it.
+
+Where visits begin and end is worked out from the days when the reminders are read,
+as is whether a visit has ended, which depends on the latest event of all users.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storefunnel.schema import CART, PURCHASE
-from storefunnel.streaming.jobs import event_stream, stateful_settings, trigger, write_version
+from storefunnel.streaming.jobs import event_stream, trigger, write_version
 
 DAY = 24 * 60 * 60 * 1_000_000  # microseconds, as all times here
-NEVER = np.iinfo(np.int64).min
-
-VISITS = "user_id bigint, first bigint, last bigint, product_id bigint, cart bigint, purchase bigint"
-CHANGES = "user_id bigint, latest bigint, idle_since array<bigint>, product_id array<bigint>, cart_time array<bigint>"
-
-
-def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Visits within each batch of events: a row for each product put in the cart or purchased, and one without product."""
-    for events in batches:
-        events = events.sort_values(["user_id", "at"], kind="stable")
-        starts = (events["user_id"].diff() != 0) | (events["at"].diff() >= DAY)
-        events["visit"] = starts.cumsum()
-        visits = events.groupby("visit").agg(user_id=("user_id", "first"), first=("at", "first"), last=("at", "last"))
-        items = events[events["event_type"].isin([CART, PURCHASE])]
-        for name, label in (("cart", CART), ("purchase", PURCHASE)):
-            items = items.assign(**{name: items["at"].where(items["event_type"] == label, NEVER)})
-        items = items.groupby(["visit", "product_id"])[["cart", "purchase"]].max().reset_index("product_id")
-        yield pd.concat([visits.assign(product_id=0, cart=NEVER, purchase=NEVER), visits.join(items, how="inner")])
-
-
-def joined_visits(visits: list[tuple[int, int, dict]]) -> list[tuple[int, int, dict]]:
-    """Visits less than a day apart become one, with the latest times of each product."""
-    result: list[tuple[int, int, dict]] = []
-    for first, last, items in sorted(visits, key=lambda v: v[:2]):
-        if result and first - result[-1][1] < DAY:
-            start, end, known = result[-1]
-            for product, (cart, purchase) in items.items():
-                before = known.get(product, (NEVER, NEVER))
-                known[product] = (max(cart, before[0]), max(purchase, before[1]))
-            result[-1] = (start, max(end, last), known)
-        else:
-            result.append((first, last, dict(items)))
-    return result
-
-
-def follow_user(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a user's new visits to those in ``state`` and give all of the user's reminders."""
-    visits = [(first, last, {p: (c, b) for p, c, b in items}) for first, last, items in json.loads(state.get[0])] if state.exists else []
-    for rows in batches:
-        new = zip(*(rows[name].tolist() for name in ("first", "last", "product_id", "cart", "purchase")))
-        visits += [(first, last, {} if cart == purchase == NEVER else {p: (cart, purchase)}) for first, last, p, cart, purchase in new]
-        visits = joined_visits(visits)
-    state.update((json.dumps([(first, last, [(p, *times) for p, times in items.items()]) for first, last, items in visits]),))
-    left = [(last, p, cart) for _, last, items in visits for p, (cart, purchase) in items.items() if cart > purchase]
-    idle_since, products, carts = ([row[k] for row in left] for k in range(3))
-    yield pd.DataFrame(
-        {"user_id": [key[0]], "latest": [max(v[1] for v in visits)], "idle_since": [idle_since], "product_id": [products], "cart_time": [carts]}
+
+DAYS = "user_id bigint, day bigint, product_id bigint, first bigint, last bigint, cart bigint, purchase bigint"
+
+
+def summed_up(events: DataFrame) -> DataFrame:
+    """One row for each user, day and product put in the cart or purchased, and one without product for the other events."""
+    at = F.col("at")
+    cart, purchase = (F.col("event_type") == label for label in (CART, PURCHASE))
+    day = (at - F.pmod(at, F.lit(DAY))).alias("day")
+    return events.groupBy("user_id", day, F.when(cart | purchase, F.col("product_id")).alias("product_id")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max(F.when(cart, at)).alias("cart"), F.max(F.when(purchase, at)).alias("purchase")
     )
 
 
@@ -86,25 +43,20 @@ def start_cart_reminders(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the reminders in ``table`` current over raw event files arriving at ``source``.
 
-    Read them with :func:`read_cart_reminders`, at any time. The state grows with
-    the visits, carts and purchases of all users, as events may be late by any time.
+    Read them with :func:`read_cart_reminders`, at any time. The table grows with
+    the days, carts and purchases of all users, as events may be late by any time.
     """
     events = event_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     events = events.select("user_id", F.unix_micros("event_time").alias("at"), "event_type", "product_id").dropna(subset=["user_id", "at", "product_id"])
-    visits = events.mapInPandas(sum_up, VISITS)
-    changes = visits.groupBy("user_id").applyInPandasWithState(follow_user, CHANGES, "visits string", "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
-        write_version(spark.range(1).select(F.lit(batch_id).alias("complete")), f"{table}/progress", batch_id)
+        summed_up(batch).write.mode("overwrite").parquet(f"{table}/days/batch_id={batch_id}")
+        write_version(batch.sparkSession.range(1).select(F.lit(batch_id).alias("complete")), f"{table}/progress", batch_id)
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    with stateful_settings(spark, state_partitions):
-        return trigger(writer, available_now).start()
+    return trigger(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now).start()
 
 
 def read_cart_reminders(spark: SparkSession, table: str) -> DataFrame:
@@ -115,10 +67,17 @@ def read_cart_reminders(spark: SparkSession, table: str) -> DataFrame:
     when the latest event of all users is a day later or more.
     """
     complete = spark.read.parquet(f"{table}/progress").agg(F.max("complete")).first()[0]
-    changes = spark.read.schema(f"{CHANGES}, batch_id bigint").parquet(f"{table}/changes").where(F.col("batch_id") <= complete)
-    now = changes.agg(F.max("latest")).first()[0]
-    lists = F.arrays_zip("idle_since", "product_id", "cart_time")
-    newest = changes.groupBy("user_id").agg(F.max_by(lists, "batch_id").alias("left"))
-    left = newest.select("user_id", F.inline("left")).where(F.col("idle_since") <= (now or 0) - DAY)
+    found = spark.read.schema(f"{DAYS}, batch_id bigint").parquet(f"{table}/days").where(F.col("batch_id") <= complete)
+    now = found.agg(F.max("last")).first()[0]
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = found.groupBy("user_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # A visit's last day is the first from here on that a day without events follows.
+    ends = F.when(F.coalesce(F.lead("first").over(by_day) - F.col("last") >= DAY, F.lit(True)), F.col("last"))
+    onward = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    days = days.withColumn("end", ends).select("user_id", "day", F.min("end").over(onward).alias("idle_since"))
+    items = found.where("product_id is not null").groupBy("user_id", "day", "product_id").agg(F.max("cart").alias("cart"), F.max("purchase").alias("purchase"))
+    items = items.join(days.where(F.col("idle_since") <= (now or 0) - DAY), ["user_id", "day"])
+    left = items.groupBy("user_id", "idle_since", "product_id").agg(F.max("cart").alias("cart_time"), F.max("purchase").alias("purchase"))
+    left = left.where("cart_time is not null and (purchase is null or purchase < cart_time)")
     times = {name: F.timestamp_micros(name) for name in ("idle_since", "cart_time")}
     return left.withColumns(times).select("user_id", "idle_since", "product_id", "cart_time")

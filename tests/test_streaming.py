@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from datetime import datetime, timedelta
 from importlib import resources
 
@@ -136,6 +137,21 @@ def test_late_events_correct_reminders(spark, scratch):
     assert found_after((5, "view", 7)) == [(7, 1.5)]
 
 
+def test_many_users_leave_carts(spark, scratch):
+    # Made-up users who each put one product in the cart; half of them purchase it the next day, in the same visit.
+    users = spark.range(300_000).withColumnsRenamed({"id": "user_id"}).withColumn("product_id", F.col("user_id") % 7)
+    carts = users.selectExpr("*", "timestamp'2030-10-01 20:00:00' AS event_time", "'cart' AS event_type")
+    purchases = users.where("user_id % 2 = 0").selectExpr("*", "timestamp'2030-10-02 19:00:00' AS event_time", "'purchase' AS event_type")
+    later = users.limit(1).selectExpr("*", "timestamp'2030-10-09 00:00:00' AS event_time", "'view' AS event_type")
+    carts.union(purchases).union(later).write.parquet(f"{scratch}/landing")
+    table = f"{scratch}/table"
+    start = time.monotonic()
+    jobs.run(reminders.start_cart_reminders(spark, f"{scratch}/landing", table, f"{scratch}/checkpoint"))
+    found = reminders.read_cart_reminders(spark, table)
+    assert found.where("user_id % 2 = 1 AND cart_time = idle_since").count() == found.count() == 150_000
+    assert time.monotonic() - start < 60  # a step of its own for each user would take minutes
+
+
 def test_a_half_written_version_is_not_read(spark, scratch):
     counts = spark.range(100).withColumnRenamed("id", "views")
     for batch_id in range(6):
