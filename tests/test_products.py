@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from storefunnel.operators.products import most_popular_new, popularity_places, recommend_new_products
+from storefunnel.operators.products import most_popular_new, popularity_places, product_matches, recommend_new_products
 from storefunnel.operators.propensity import purchase_propensity
 from storefunnel.plans import sessions
 from support import data_dir, run_sql
@@ -54,6 +56,24 @@ def test_new_products_by_popularity(spark):
     assert {u: found[u][:2] for u in own} == {u: [p for p in order if p not in products][:2] for u, products in own.items()}
 
 
+@pytest.mark.parametrize("broad", [1, 3, 8])
+def test_matches_count_users_with_many_products_too(spark, broad):
+    rng = random.Random(broad)
+    own = {user: set(rng.sample(range(60), 40 if user < 4 else 3)) for user in range(30)}
+    owned = spark.createDataFrame([(u, p) for u, products in own.items() for p in products], "user_id long, product_id long")
+    found = defaultdict(list)
+    for r in product_matches(owned, 5, broad).orderBy("product_id", "both", F.desc("other_product_id")).collect():
+        found[r.product_id].insert(0, (r.other_product_id, r.both))
+    together = Counter((a, b) for products in own.values() for a in products for b in products if a != b)
+    for a in set().union(*own.values()):
+        assert found[a] == sorted(((b, n) for (x, b), n in together.items() if x == a), key=lambda m: (-m[1], m[0]))[:5]
+
+
+def test_a_user_with_very_many_products_makes_few_pairs(spark):
+    owned = spark.range(100_000).selectExpr("1L AS user_id", "id AS product_id").union(spark.range(100).selectExpr("id + 2", "id"))
+    assert recommend_new_products(owned).count() == 100 * 10  # pair by pair, these would be five billion
+
+
 def test_user_with_the_whole_catalog_gets_nothing(spark):
     rows = [(1, 1), (1, 2), (2, 1), (2, 1), (None, 2), (3, None)]
     found = recommend_new_products(spark.createDataFrame(rows, "user_id long, product_id long")).collect()
