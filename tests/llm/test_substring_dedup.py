@@ -97,6 +97,20 @@ def test_first_document_holds_a_part_of_a_frequent_passage(documents):
     assert expected <= {r.doc_id for r in repeated_passages(documents(rows)).collect()}
 
 
+def test_first_document_holds_a_part_of_frequent_near_copies(documents):
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, expected = [], set()
+    for group in range(0, 2000, 10):
+        passage = text(60)
+        rows.append((group, " ".join(text(20) + passage[:40] + text(20))))
+        for k in range(1, 9):  # every copy but the first lacks a word, has one more, or has another one
+            middle = [passage[30]] if k == 1 else [] if k == 2 else [passage[30], *text(1)] if k == 3 else text(1)
+            rows.append((group + k, " ".join(text(20) + passage[:30] + middle + passage[31:] + text(20))))
+        expected |= {group + k for k in range(2, 9)}
+    assert expected <= {r.doc_id for r in repeated_passages(documents(rows)).collect()}
+
+
 def test_reports_do_not_depend_on_how_many_documents_hold_a_passage(documents):
     rng = random.Random(7)
     text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
