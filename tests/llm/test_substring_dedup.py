@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from storefunnel.llm.substring_dedup import compact_windows, hash_filter, repeated_passages, shared_passages
+from storefunnel.session import shared_dir
 
 
 def test_windows_stand_for_every_passage():
@@ -124,6 +127,19 @@ def test_reports_do_not_depend_on_how_many_documents_hold_a_passage(documents):
     assert found == [*expected.items(), (1000, 0), (1000, 100)]
 
 
+def test_saved_tables_take_at_most_three_times_the_disk_of_the_documents(spark, documents, tmp_path):
+    rng = random.Random(9)
+    text = lambda n: [f"w{rng.randrange(20_000)}" for _ in range(n)]
+    passages = [text(60) for _ in range(20)]
+    docs = documents([(i, " ".join(text(300) + passages[i % 20] + text(300))) for i in range(2000)])
+    docs.write.parquet(f"{tmp_path}/documents")
+    shared = Path(urlparse(shared_dir(spark)).path, "storefunnel", "llm")
+    size = lambda folder: sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+    before = size(shared)
+    assert repeated_passages(spark.read.parquet(f"{tmp_path}/documents")).count() == 1980
+    assert size(shared) - before <= 3 * size(tmp_path)
+
+
 @pytest.mark.parametrize("n", [0, 1, 20_000])
 def test_filter_has_all_its_hashes_and_few_others(spark, n):
     own, other = np.random.default_rng(n).integers(-(2**63), 2**63, (2, 20_000), dtype=np.int64)
